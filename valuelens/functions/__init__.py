@@ -3,6 +3,7 @@
 from valuelens.functions.columns import (
     blended_cost,
     category_of,
+    exact_mean,
     is_iso_date,
     key_text,
     label_position,
@@ -16,6 +17,7 @@ from valuelens.functions.columns import (
 __all__ = [
     "blended_cost",
     "category_of",
+    "exact_mean",
     "is_iso_date",
     "key_text",
     "label_position",

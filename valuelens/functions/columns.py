@@ -99,3 +99,16 @@ def label_position(c: ColumnOrName, labels: Iterable[str]) -> Column:
     labels = list(labels)
     pos = F.array_position(F.array(*[F.lit(x) for x in labels]), col(c))
     return F.when(pos > 0, pos).otherwise(F.lit(len(labels) + 1))
+
+
+def exact_mean(c: ColumnOrName) -> Column:
+    """Mean whose value does not depend on the order rows are summed in.
+
+    The values are summed as decimals with 8 places, which is exact for any
+    order, and the exact sum is divided by the count in double precision.
+    Equal multisets of values therefore always give bit-identical means, so
+    ties in later rankings are real ties.
+    """
+    x = col(c)
+    total = F.sum(x.cast("decimal(30,8)")).cast("double")
+    return total / F.count(x).cast("double")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from valuelens import settings
 from valuelens.functions import (
     blended_cost,
+    exact_mean,
     label_position,
     pct_change,
     round_half_away,
@@ -38,7 +39,7 @@ def latest_price(prices: DataFrame) -> DataFrame:
 
 def avg_score(scores: DataFrame) -> DataFrame:
     """Plain mean of all score rows per model; every row counts once."""
-    return scores.groupBy("model_id").agg(F.avg("score").alias("avg_score"),
+    return scores.groupBy("model_id").agg(exact_mean("score").alias("avg_score"),
                                           F.count(F.lit(1)).alias("score_rows"))
 
 
@@ -64,7 +65,7 @@ def category_scores(scores: DataFrame, categories: DataFrame) -> DataFrame:
     """Mean score and row count per model and category."""
     return (categorized_scores(scores, categories)
             .groupBy("model_id", "category")
-            .agg(F.avg("score").alias("category_score"),
+            .agg(exact_mean("score").alias("category_score"),
                  F.count(F.lit(1)).alias("score_rows")))
 
 

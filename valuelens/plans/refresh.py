@@ -126,3 +126,160 @@ def row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# Reference SQL (DuckDB dialect) over the raw landings registered under their
+# table names. It restates the cleaning rules with window functions, row by
+# row, and serves as an independent check of the Spark plan. CLEANED_LANDINGS
+# is a block of named subqueries that the other reference queries extend.
+CLEANED_LANDINGS_SQL = """
+WITH m_flag AS (
+  SELECT *, COALESCE(
+      model_id IS NOT NULL AND provider IS NOT NULL AND model_name IS NOT NULL
+      AND version IS NOT NULL AND release_date IS NOT NULL
+      AND context_window_tokens IS NOT NULL AND tokens_per_second IS NOT NULL
+      AND regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND substr(release_date, 1, 4) <> '0000'
+      AND strftime(try_strptime(release_date, '%Y-%m-%d'), '%Y-%m-%d') = release_date
+      AND context_window_tokens > 0 AND tokens_per_second > 0
+      AND NOT isnan(tokens_per_second), FALSE) AS ok
+  FROM model_catalog),
+m_copy AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY model_id, provider, model_name, version, release_date,
+                   context_window_tokens, tokens_per_second
+      ORDER BY loaded_at DESC, batch_id DESC) AS copy_no
+  FROM m_flag WHERE ok),
+m_key AS (
+  SELECT model_id, max(loaded_at) AS t_max FROM m_copy WHERE copy_no = 1 GROUP BY model_id),
+m_tie AS (
+  SELECT c.model_id, count(*) AS at_max FROM m_copy c JOIN m_key k
+    ON c.model_id = k.model_id AND c.loaded_at = k.t_max
+  WHERE c.copy_no = 1 GROUP BY c.model_id),
+m_out AS (
+  SELECT * EXCLUDE (ok), 'invalid' AS outcome FROM m_flag WHERE NOT ok
+  UNION ALL
+  SELECT c.* EXCLUDE (ok, copy_no),
+         CASE WHEN c.copy_no > 1 THEN 'duplicate'
+              WHEN c.loaded_at < k.t_max THEN 'superseded'
+              WHEN t.at_max > 1 THEN 'conflict' ELSE 'kept' END
+  FROM m_copy c JOIN m_key k USING (model_id) JOIN m_tie t USING (model_id)),
+s_flag AS (
+  SELECT *, COALESCE(
+      model_id IS NOT NULL AND benchmark_name IS NOT NULL AND score IS NOT NULL
+      AND source_url IS NOT NULL AND recorded_date IS NOT NULL
+      AND regexp_full_match(recorded_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND substr(recorded_date, 1, 4) <> '0000'
+      AND strftime(try_strptime(recorded_date, '%Y-%m-%d'), '%Y-%m-%d') = recorded_date
+      AND score >= 0 AND score <= 100 AND NOT isnan(score)
+      AND benchmark_name IN ('MMLU', 'HumanEval', 'MATH', 'GPQA'), FALSE) AS ok
+  FROM score_runs),
+s_copy AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY model_id, benchmark_name, score, source_url, recorded_date
+      ORDER BY loaded_at DESC, batch_id DESC) AS copy_no
+  FROM s_flag WHERE ok),
+s_key AS (
+  SELECT model_id, benchmark_name, recorded_date, max(loaded_at) AS t_max
+  FROM s_copy WHERE copy_no = 1 GROUP BY ALL),
+s_tie AS (
+  SELECT c.model_id, c.benchmark_name, c.recorded_date, count(*) AS at_max
+  FROM s_copy c JOIN s_key k
+    ON c.model_id = k.model_id AND c.benchmark_name = k.benchmark_name
+   AND c.recorded_date = k.recorded_date AND c.loaded_at = k.t_max
+  WHERE c.copy_no = 1 GROUP BY ALL),
+s_pre AS (
+  SELECT * EXCLUDE (ok), 'invalid' AS outcome FROM s_flag WHERE NOT ok
+  UNION ALL
+  SELECT c.* EXCLUDE (ok, copy_no),
+         CASE WHEN c.copy_no > 1 THEN 'duplicate'
+              WHEN c.loaded_at < k.t_max THEN 'superseded'
+              WHEN t.at_max > 1 THEN 'conflict' ELSE 'kept' END
+  FROM s_copy c JOIN s_key k USING (model_id, benchmark_name, recorded_date)
+  JOIN s_tie t USING (model_id, benchmark_name, recorded_date)),
+s_out AS (
+  SELECT * EXCLUDE (outcome),
+         CASE WHEN outcome = 'kept' AND NOT EXISTS (
+                SELECT 1 FROM m_out m WHERE m.outcome = 'kept' AND m.model_id = s_pre.model_id)
+              THEN 'orphan' ELSE outcome END AS outcome
+  FROM s_pre),
+p_flag AS (
+  SELECT *, COALESCE(
+      model_id IS NOT NULL AND input_cost_per_1m IS NOT NULL AND output_cost_per_1m IS NOT NULL
+      AND currency IS NOT NULL AND effective_date IS NOT NULL AND source_url IS NOT NULL
+      AND regexp_full_match(effective_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND substr(effective_date, 1, 4) <> '0000'
+      AND strftime(try_strptime(effective_date, '%Y-%m-%d'), '%Y-%m-%d') = effective_date
+      AND input_cost_per_1m >= 0 AND output_cost_per_1m >= 0
+      AND NOT isnan(input_cost_per_1m) AND NOT isnan(output_cost_per_1m), FALSE) AS ok
+  FROM price_points),
+p_copy AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY model_id, input_cost_per_1m, output_cost_per_1m, currency,
+                   effective_date, source_url
+      ORDER BY loaded_at DESC, batch_id DESC) AS copy_no
+  FROM p_flag WHERE ok),
+p_key AS (
+  SELECT model_id, effective_date, max(loaded_at) AS t_max
+  FROM p_copy WHERE copy_no = 1 GROUP BY ALL),
+p_tie AS (
+  SELECT c.model_id, c.effective_date, count(*) AS at_max
+  FROM p_copy c JOIN p_key k
+    ON c.model_id = k.model_id AND c.effective_date = k.effective_date AND c.loaded_at = k.t_max
+  WHERE c.copy_no = 1 GROUP BY ALL),
+p_pre AS (
+  SELECT * EXCLUDE (ok), 'invalid' AS outcome FROM p_flag WHERE NOT ok
+  UNION ALL
+  SELECT c.* EXCLUDE (ok, copy_no),
+         CASE WHEN c.copy_no > 1 THEN 'duplicate'
+              WHEN c.loaded_at < k.t_max THEN 'superseded'
+              WHEN t.at_max > 1 THEN 'conflict' ELSE 'kept' END
+  FROM p_copy c JOIN p_key k USING (model_id, effective_date)
+  JOIN p_tie t USING (model_id, effective_date)),
+p_out AS (
+  SELECT * EXCLUDE (outcome),
+         CASE WHEN outcome = 'kept' AND NOT EXISTS (
+                SELECT 1 FROM m_out m WHERE m.outcome = 'kept' AND m.model_id = p_pre.model_id)
+              THEN 'orphan' ELSE outcome END AS outcome
+  FROM p_pre),
+clean_models AS (
+  SELECT model_id, provider, model_name, version, CAST(release_date AS DATE) AS release_date,
+         context_window_tokens, tokens_per_second, batch_id, loaded_at
+  FROM m_out WHERE outcome = 'kept'),
+clean_scores AS (
+  SELECT model_id, benchmark_name, score, source_url, CAST(recorded_date AS DATE) AS recorded_date,
+         batch_id, loaded_at
+  FROM s_out WHERE outcome = 'kept'),
+clean_prices AS (
+  SELECT model_id, input_cost_per_1m, output_cost_per_1m, currency,
+         CAST(effective_date AS DATE) AS effective_date, source_url, batch_id, loaded_at
+  FROM p_out WHERE outcome = 'kept')
+"""
+
+CLEAN_TABLES_SQL = CLEANED_LANDINGS_SQL + """
+SELECT 'model_catalog' AS table_name, outcome, count(*) AS rows FROM m_out GROUP BY outcome
+UNION ALL SELECT 'score_runs', outcome, count(*) FROM s_out GROUP BY outcome
+UNION ALL SELECT 'price_points', outcome, count(*) FROM p_out GROUP BY outcome
+"""
+
+CLEAN_CATALOG_SQL = CLEANED_LANDINGS_SQL + "SELECT * FROM clean_models"
+CLEAN_SCORES_SQL = CLEANED_LANDINGS_SQL + "SELECT * FROM clean_scores"
+CLEAN_PRICES_SQL = CLEANED_LANDINGS_SQL + "SELECT * FROM clean_prices"
+
+QUARANTINE_ROWS_SQL = CLEANED_LANDINGS_SQL + """
+SELECT 'model_catalog' AS table_name, outcome, coalesce(model_id, '') AS row_key,
+       model_id, batch_id, loaded_at FROM m_out WHERE outcome <> 'kept'
+UNION ALL
+SELECT 'score_runs', outcome,
+       coalesce(model_id, '') || '|' || coalesce(benchmark_name, '') || '|' || coalesce(recorded_date, ''),
+       model_id, batch_id, loaded_at FROM s_out WHERE outcome <> 'kept'
+UNION ALL
+SELECT 'price_points', outcome, coalesce(model_id, '') || '|' || coalesce(effective_date, ''),
+       model_id, batch_id, loaded_at FROM p_out WHERE outcome <> 'kept'
+"""
+
+ROW_COUNTS_SQL = CLEANED_LANDINGS_SQL + """
+SELECT 'model_catalog' AS table_name, count(*) AS rows FROM clean_models
+UNION ALL SELECT 'score_runs', count(*) FROM clean_scores
+UNION ALL SELECT 'price_points', count(*) FROM clean_prices
+"""

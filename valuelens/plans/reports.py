@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from valuelens import schema as S
 from valuelens.functions import nan_to_null
 from valuelens.operators import analyses as A
-from valuelens.plans.refresh import read_clean
+from valuelens.plans.refresh import CLEANED_LANDINGS_SQL, read_clean
 from valuelens.sources.landing import read_table
 
 
@@ -185,3 +185,189 @@ def table_preview(spark: SparkSession, landing_dir: str, n: int = 5) -> DataFram
             .select(F.lit("tail").alias("position"),
                     F.row_number().over(w_tail).cast("bigint").alias("row_number"), *cols))
     return head.unionByName(tail).orderBy("position", "row_number")
+
+
+# Reference SQL (DuckDB dialect) over the raw landings, extending the cleaning
+# rules of valuelens.plans.refresh. Rounding is written as sign * floor(|x| *
+# 10^n + 0.5) / 10^n, half away from zero, the same formula the Spark jobs use.
+_SUMMARY_SQL = CLEANED_LANDINGS_SQL + """,
+latest AS (
+  SELECT model_id, input_cost_per_1m, output_cost_per_1m, currency, effective_date,
+         (input_cost_per_1m + output_cost_per_1m) / 2.0 AS avg_cost_per_1m
+  FROM (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY effective_date DESC) AS rn
+        FROM clean_prices) WHERE rn = 1),
+avgs AS (
+  SELECT model_id, CAST(sum(CAST(score AS DECIMAL(30,8))) AS DOUBLE) / count(*) AS avg_benchmark_score,
+         count(*) AS score_rows
+  FROM clean_scores GROUP BY model_id),
+summary AS (
+  SELECT m.model_id, m.provider, m.model_name, m.tokens_per_second, l.avg_cost_per_1m,
+         a.avg_benchmark_score, a.avg_benchmark_score / NULLIF(l.avg_cost_per_1m, 0) AS value_score
+  FROM clean_models m JOIN latest l USING (model_id) JOIN avgs a USING (model_id)),
+cat_scores AS (
+  SELECT s.model_id, c.category,
+         CAST(sum(CAST(s.score AS DECIMAL(30,8))) AS DOUBLE) / count(*) AS category_score,
+         count(*) AS score_rows
+  FROM clean_scores s JOIN suite_categories c USING (benchmark_name) GROUP BY ALL),
+cat_ranked AS (
+  SELECT c.category, c.model_id, m.provider, m.model_name, c.category_score,
+         rank() OVER (PARTITION BY c.category ORDER BY c.category_score DESC) AS category_rank
+  FROM cat_scores c JOIN clean_models m USING (model_id)),
+tiered AS (
+  SELECT s.*, (SELECT t.tier FROM tier_bounds t
+               WHERE t.max_cost_per_1m IS NULL OR isnan(t.max_cost_per_1m)
+                  OR t.max_cost_per_1m >= s.avg_cost_per_1m
+               ORDER BY t.tier_order LIMIT 1) AS price_tier,
+         (SELECT t.tier_order FROM tier_bounds t
+               WHERE t.max_cost_per_1m IS NULL OR isnan(t.max_cost_per_1m)
+                  OR t.max_cost_per_1m >= s.avg_cost_per_1m
+               ORDER BY t.tier_order LIMIT 1) AS tier_order
+  FROM summary s)
+"""
+
+MODEL_SUMMARY_SQL = _SUMMARY_SQL + "SELECT * FROM summary"
+
+VALUE_SCORES_SQL = _SUMMARY_SQL + """
+SELECT m.model_id, m.provider, m.model_name, m.version, m.release_date, m.context_window_tokens,
+       m.tokens_per_second, s.avg_cost_per_1m, s.avg_benchmark_score, s.value_score
+FROM clean_models m JOIN summary s USING (model_id)
+"""
+
+VALUE_RANKING_SQL = _SUMMARY_SQL + """
+SELECT model_id, provider, model_name,
+       sign(avg_benchmark_score) * floor(abs(avg_benchmark_score) * 100 + 0.5) / 100 + 0.0 AS avg_benchmark_score,
+       sign(avg_cost_per_1m) * floor(abs(avg_cost_per_1m) * 10000 + 0.5) / 10000 + 0.0 AS avg_cost_per_1m,
+       sign(value_score) * floor(abs(value_score) * 10000 + 0.5) / 10000 + 0.0 AS value_score,
+       rank() OVER (ORDER BY value_score DESC NULLS LAST) AS value_rank
+FROM summary
+"""
+
+BEST_PER_TIER_SQL = _SUMMARY_SQL + """
+SELECT price_tier, model_id, provider, model_name,
+       sign(avg_benchmark_score) * floor(abs(avg_benchmark_score) * 100 + 0.5) / 100 + 0.0,
+       sign(avg_cost_per_1m) * floor(abs(avg_cost_per_1m) * 10000 + 0.5) / 10000 + 0.0,
+       sign(value_score) * floor(abs(value_score) * 10000 + 0.5) / 10000 + 0.0
+FROM (SELECT *, row_number() OVER (PARTITION BY price_tier
+                                   ORDER BY value_score DESC NULLS LAST, model_id) AS rn
+      FROM tiered WHERE price_tier IS NOT NULL)
+WHERE rn = 1
+"""
+
+CATEGORY_RANKING_SQL = _SUMMARY_SQL + """
+SELECT category, model_id, provider, model_name,
+       sign(category_score) * floor(abs(category_score) * 100 + 0.5) / 100 + 0.0 AS category_score,
+       category_rank
+FROM cat_ranked
+"""
+
+PRICE_EVOLUTION_SQL = _SUMMARY_SQL + """
+SELECT m.provider, p.model_id, p.effective_date,
+       sign(p.c) * floor(abs(p.c) * 10000 + 0.5) / 10000 + 0.0 AS avg_cost_per_1m,
+       sign(x) * floor(abs(x) * 100 + 0.5) / 100 + 0.0 AS pct_change_from_prev,
+       price_version
+FROM (SELECT *, (c - prev) / NULLIF(prev, 0) * 100.0 AS x FROM (
+        SELECT model_id, effective_date, (input_cost_per_1m + output_cost_per_1m) / 2.0 AS c,
+               lag((input_cost_per_1m + output_cost_per_1m) / 2.0)
+                 OVER (PARTITION BY model_id ORDER BY effective_date) AS prev,
+               row_number() OVER (PARTITION BY model_id ORDER BY effective_date) AS price_version
+        FROM clean_prices)) p
+JOIN clean_models m USING (model_id)
+"""
+
+SPEED_VS_COST_SQL = _SUMMARY_SQL + """
+SELECT model_id, provider, model_name, tokens_per_second,
+       sign(avg_cost_per_1m) * floor(abs(avg_cost_per_1m) * 10000 + 0.5) / 10000 + 0.0,
+       sign(avg_benchmark_score) * floor(abs(avg_benchmark_score) * 100 + 0.5) / 100 + 0.0,
+       sign(spd) * floor(abs(spd) * 10000 + 0.5) / 10000 + 0.0,
+       rank() OVER (ORDER BY spd DESC NULLS LAST) AS efficiency_rank
+FROM (SELECT *, tokens_per_second / NULLIF(avg_cost_per_1m, 0) AS spd FROM summary)
+"""
+
+BENCHMARK_LEADERS_SQL = _SUMMARY_SQL + """
+SELECT benchmark_name, model_id, provider, model_name, score, benchmark_rank
+FROM (SELECT s.benchmark_name, s.model_id, m.provider, m.model_name, s.score,
+             rank() OVER (PARTITION BY s.benchmark_name ORDER BY s.score DESC) AS benchmark_rank
+      FROM clean_scores s JOIN clean_models m USING (model_id))
+WHERE benchmark_rank = 1
+"""
+
+LATEST_SUITE_SCORES_SQL = _SUMMARY_SQL + """
+SELECT model_id, benchmark_name, recorded_date, score, dates_recorded
+FROM (SELECT *, row_number() OVER (PARTITION BY model_id, benchmark_name
+                                   ORDER BY recorded_date DESC) AS rn,
+             count(*) OVER (PARTITION BY model_id, benchmark_name) AS dates_recorded
+      FROM clean_scores) WHERE rn = 1
+"""
+
+BENCHMARK_MATRIX_SQL = _SUMMARY_SQL + """,
+last_scores AS (
+  SELECT model_id, benchmark_name, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_id, benchmark_name
+                                 ORDER BY recorded_date DESC) AS rn FROM clean_scores)
+  WHERE rn = 1)
+SELECT l.model_id,
+       max(CASE WHEN benchmark_name = 'MMLU' THEN score END) AS "MMLU",
+       max(CASE WHEN benchmark_name = 'HumanEval' THEN score END) AS "HumanEval",
+       max(CASE WHEN benchmark_name = 'MATH' THEN score END) AS "MATH",
+       max(CASE WHEN benchmark_name = 'GPQA' THEN score END) AS "GPQA",
+       m.provider
+FROM last_scores l JOIN clean_models m USING (model_id)
+GROUP BY l.model_id, m.provider
+"""
+
+PRICE_TIMELINE_SQL = _SUMMARY_SQL + """
+SELECT m.provider, p.model_id, p.effective_date,
+       (p.input_cost_per_1m + p.output_cost_per_1m) / 2.0 AS avg_cost_per_1m
+FROM clean_prices p JOIN clean_models m USING (model_id)
+"""
+
+CATEGORY_TOP_K_SQL = _SUMMARY_SQL + """
+SELECT category, model_id, provider, category_score AS score, category_rank
+FROM cat_ranked WHERE category_rank <= 3
+"""
+
+CATEGORY_PODIUM_SQL = _SUMMARY_SQL + """
+SELECT category, model_id, provider, category_score AS score, category_rank
+FROM (SELECT *, row_number() OVER (PARTITION BY category, category_rank ORDER BY model_id) AS rn
+      FROM cat_ranked WHERE category_rank <= 3)
+WHERE rn = 1
+"""
+
+SPEED_COST_POINTS_SQL = _SUMMARY_SQL + """
+SELECT model_id, provider, avg_cost_per_1m, tokens_per_second, 8 * avg_benchmark_score AS bubble_size
+FROM summary
+"""
+
+VALUE_BARS_SQL = _SUMMARY_SQL + "SELECT model_id, provider, value_score FROM summary"
+
+PROVIDER_VALUE_SQL = _SUMMARY_SQL + """
+SELECT provider, avg(value_score) AS mean_value_score FROM summary GROUP BY provider
+"""
+
+DISTINCT_PROVIDERS_SQL = _SUMMARY_SQL + """
+SELECT provider, count(DISTINCT model_id) AS models FROM clean_models GROUP BY provider
+"""
+
+AVG_SCORE_SQL = _SUMMARY_SQL + "SELECT model_id, avg_benchmark_score AS avg_score, score_rows FROM avgs"
+
+CATEGORY_SCORES_SQL = _SUMMARY_SQL + "SELECT * FROM cat_scores"
+
+LATEST_PRICE_SQL = _SUMMARY_SQL + "SELECT * FROM latest"
+
+PRICE_TIERS_SQL = _SUMMARY_SQL + "SELECT model_id, avg_cost_per_1m, price_tier FROM tiered"
+
+CATEGORY_MAPPING_SQL = """
+SELECT s.benchmark_name, coalesce(c.category, 'other') AS category, count(*) AS rows
+FROM score_runs s LEFT JOIN suite_categories c ON s.benchmark_name = c.benchmark_name
+GROUP BY s.benchmark_name, c.category
+"""
+
+TABLE_PREVIEW_SQL = _SUMMARY_SQL + """
+SELECT 'head' AS position, row_number() OVER (ORDER BY model_id, effective_date) AS row_number,
+       model_id, input_cost_per_1m, output_cost_per_1m, currency, effective_date, source_url
+FROM clean_prices QUALIFY row_number <= 5
+UNION ALL
+SELECT 'tail', row_number() OVER (ORDER BY model_id DESC, effective_date DESC),
+       model_id, input_cost_per_1m, output_cost_per_1m, currency, effective_date, source_url
+FROM clean_prices QUALIFY row_number() OVER (ORDER BY model_id DESC, effective_date DESC) <= 5
+"""

@@ -23,8 +23,26 @@ SUITE_CATEGORIES = "suite_categories"
 TIER_BOUNDS = "tier_bounds"
 
 
-def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def struct(spec: str) -> T.StructType:
+    """A flat schema from 'name type, name type, ...' (types as in _TYPES)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
+
+
+_struct = struct
 
 
 MODEL_CATALOG_SCHEMA = _struct(

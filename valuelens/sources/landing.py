@@ -8,6 +8,7 @@ reach the scan: Catalyst prunes the rest and pushes filters into Parquet.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,23 @@ def read_landings(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]
     return {name: read_table(spark, landing_dir, name) for name in S.RAW_TABLES}
 
 
+def _rules_digest() -> str:
+    """Digest of the code that decides what is clean, so new rules trigger a rebuild."""
+    from valuelens.functions import columns
+    from valuelens.operators import cleaning
+    text = "".join(inspect.getsource(m) for m in (S, columns, cleaning))
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()
+
+
 def landing_fingerprint(spark: SparkSession, landing_dir: str) -> str:
-    """Identity of the landed files; it changes when files are added or replaced."""
+    """Identity of the landed files and the cleaning rules.
+
+    It changes when files are added or replaced, or when the rules change.
+    """
     files = {name: sorted(read_table(spark, landing_dir, name).inputFiles())
              for name in S.RAW_TABLES}
-    blob = json.dumps({"version": valuelens.__version__, "files": files}, sort_keys=True)
+    blob = json.dumps({"version": valuelens.__version__, "rules": _rules_digest(),
+                       "files": files}, sort_keys=True)
     return hashlib.sha1(blob.encode("utf-8")).hexdigest()
 
 

@@ -25,9 +25,16 @@ from pyspark.sql import types as T
 
 import valuelens
 
-_COMMIT_SCHEMA = T.StructType.fromDDL(
-    "run_id string, committed_at string, fingerprint string, tables map<string,string>"
-)
+_COMMIT_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("committed_at", T.StringType()),
+    T.StructField("fingerprint", T.StringType()),
+    T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+# Session setting that moves every store to another root, e.g. one per test run.
+STORE_ROOT_CONF = "valuelens.store.root"
 
 
 class StoreEmptyError(RuntimeError):
@@ -67,7 +74,8 @@ class TableStore:
     def for_source(cls, spark: SparkSession, source: str, purpose: str,
                    root: str | None = None) -> TableStore:
         """The store that holds `purpose` outputs derived from one source folder."""
-        base = root or f"{shared_folder(spark)}/valuelens-{valuelens.__version__}"
+        base = (root or spark.conf.get(STORE_ROOT_CONF, None)
+                or f"{shared_folder(spark)}/valuelens-{valuelens.__version__}")
         return cls(spark, f"{base}/{source_tag(source)}/{purpose}")
 
     @property
