@@ -61,6 +61,12 @@ def landing_fingerprint(spark: SparkSession, landing_dir: str) -> str:
     return hashlib.sha1(blob.encode("utf-8")).hexdigest()
 
 
+# Null marker for CSV reads. The parser hands it back for an unquoted empty
+# field, while a quoted empty field stays the empty string; the marker itself
+# cannot occur in exported text.
+NULL_MARK = "\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read a headered CSV export with a declared schema.
 
@@ -75,7 +81,9 @@ def csv_scan(spark: SparkSession, path: str, declared: T.StructType) -> DataFram
             .option("mode", "FAILFAST")
             .option("multiLine", True)
             .option("escape", '"')
-            .option("nullValue", None)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", NULL_MARK)
             .option("emptyValue", "")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .csv(path))

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the clean tables current as landings arrive."""
