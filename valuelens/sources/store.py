@@ -96,14 +96,18 @@ class TableStore:
         return path
 
     def commit(self, run_id: str, tables: dict[str, str], fingerprint: str = "") -> None:
-        """Make the staged tables current, all together."""
+        """Make the staged tables current, all together.
+
+        Each record is its own folder in the log, so writers that commit at
+        the same time never share a job's temporary folder.
+        """
         row = (run_id, _dt.datetime.now(_dt.timezone.utc).isoformat(), fingerprint, dict(tables))
         (self.spark.createDataFrame([row], _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").json(self._log))
+         .coalesce(1).write.mode("errorifexists").json(f"{self._log}/{run_id}"))
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._log}/*")
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
