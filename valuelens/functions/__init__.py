@@ -7,7 +7,10 @@ from valuelens.functions.columns import (
     is_iso_date,
     key_text,
     label_position,
+    micros_since_epoch,
     nan_to_null,
+    order_code,
+    order_code_tie,
     parse_iso_date,
     pct_change,
     round_half_away,
@@ -21,7 +24,10 @@ __all__ = [
     "is_iso_date",
     "key_text",
     "label_position",
+    "micros_since_epoch",
     "nan_to_null",
+    "order_code",
+    "order_code_tie",
     "parse_iso_date",
     "pct_change",
     "round_half_away",

@@ -7,6 +7,7 @@ code generation.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,12 +64,10 @@ def parse_iso_date(text: ColumnOrName) -> Column:
     is not a calendar year and gives null.
     """
     t = col(text)
-    parsed = F.try_to_date(t, "yyyy-MM-dd")
-    return F.when(
-        t.rlike(_ISO_DATE) & (F.substring(t, 1, 4) != F.lit("0000"))
-        & (F.date_format(parsed, "yyyy-MM-dd") == t),
-        parsed,
-    )
+    # The pattern fixes the shape; Spark's strict date parser then rejects a
+    # day or month that does not exist.
+    return F.when(t.rlike(_ISO_DATE) & (F.substring(t, 1, 4) != F.lit("0000")),
+                  F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def is_iso_date(text: ColumnOrName) -> Column:
@@ -112,3 +111,39 @@ def exact_mean(c: ColumnOrName) -> Column:
     x = col(c)
     total = F.sum(x.cast("decimal(30,8)")).cast("double")
     return total / F.count(x).cast("double")
+
+
+# Order codes. A max over a struct (latest load time, then a tie-break) makes
+# Spark sort every row, because hash aggregation keeps fixed-width buffers
+# only. An order code packs the pair into one exact decimal(38,0) that sorts
+# like the pair, so the same choice is a hash aggregate.
+# Shifts microseconds of the years 1 to 9999 to positive values below 10^18.
+_MICROS_SHIFT = Decimal(10) ** 17
+# Shifts any bigint to a non-negative value below 2^64.
+_TIE_SHIFT = Decimal(2) ** 63
+# Room for the shifted tie-break: 2^64 < 10^20.
+_TIE_SPAN = Decimal(10) ** 20
+
+
+def micros_since_epoch(c: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 to a timestamp_ntz, as bigint.
+
+    Computed as a day-time interval between two timestamp_ntz values, which
+    involves no time zone; a timestamp difference would convert through the
+    session zone and fold the wall times skipped by a clock change.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (col(c) - epoch).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
+def order_code(micros: ColumnOrName, tie: ColumnOrName) -> Column:
+    """decimal(38,0) ordering exactly like the pair (micros, tie) of bigints."""
+    m = (col(micros).cast("decimal(18,0)") + F.lit(_MICROS_SHIFT)).cast("decimal(18,0)")
+    t = (col(tie).cast("decimal(20,0)") + F.lit(_TIE_SHIFT)).cast("decimal(20,0)")
+    return (m * F.lit(_TIE_SPAN) + t).cast("decimal(38,0)")
+
+
+def order_code_tie(code: ColumnOrName) -> Column:
+    """The tie-break bigint packed into an order code."""
+    return ((col(code) % F.lit(_TIE_SPAN)) - F.lit(_TIE_SHIFT)).cast("bigint")

@@ -20,7 +20,6 @@ combined map-side instead of landing in one task.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,7 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens import schema as S
-from valuelens.functions import is_iso_date, key_text, parse_iso_date
+from valuelens.functions import (
+    is_iso_date,
+    key_text,
+    micros_since_epoch,
+    order_code,
+    order_code_tie,
+    parse_iso_date,
+)
 from valuelens.operators.lookup import join_lookup
 
 KEPT = "kept"
@@ -43,8 +49,6 @@ OUTCOMES = (KEPT, INVALID, DUPLICATE, SUPERSEDED, CONFLICT, ORPHAN)
 # identical rows; bigger groups are split into chunks spread over tasks.
 COPY_CHUNK = 1 << 16
 
-_EPOCH = _dt.datetime(1970, 1, 1)
-
 
 def row_rules(spec: S.TableSpec) -> Column:
     """True for a row that passes every row rule of its table."""
@@ -63,36 +67,45 @@ def row_rules(spec: S.TableSpec) -> Column:
     return F.coalesce(reduce(lambda a, b: a & b, conds), F.lit(False))
 
 
-def _load_micros(c: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(c))
-
-
 def version_status(raw: DataFrame, spec: S.TableSpec,
                    kept_model_ids: DataFrame | None = None) -> DataFrame:
     """One row per valid version: business columns, its representative copy and status.
 
     Columns: the business columns, `_rep` (struct of loaded_at and batch_id of
     the representing copy) and `status` (kept, superseded, conflict, orphan).
+
+    Both aggregations keep fixed-width buffers only (order codes instead of
+    structs), so Spark runs them as hash aggregates with map-side combine.
     """
     business = list(spec.business_columns)
     key = list(spec.key)
-    body = F.struct(*[F.col(c) for c in spec.value_columns])
 
     versions = (raw.where(row_rules(spec))
                 .groupBy(*business)
-                .agg(F.max(F.struct("loaded_at", "batch_id")).alias("_rep")))
-
-    at = F.col("_rep.loaded_at")
+                .agg(F.max("loaded_at").alias("_t"),
+                     F.max(order_code(micros_since_epoch("loaded_at"), F.col("batch_id")))
+                     .alias("_rc"))
+                # Distinct bodies of one key get distinct ids; only their
+                # equality inside one aggregation below is used.
+                .withColumn("_vid", F.monotonically_increasing_id()))
+
+    t = micros_since_epoch("_t")
     per_key = (versions
                .groupBy(*key)
-               .agg(F.max(F.struct(at.alias("t"), body.alias("v"))).alias("_hi"),
-                    F.min(F.struct((-_load_micros("_rep.loaded_at")).alias("t"),
-                                   body.alias("v"))).alias("_lo")))
-
-    status = (F.when(at < F.col("_hi.t"), F.lit(SUPERSEDED))
-              .when(F.col("_hi.v") != F.col("_lo.v"), F.lit(CONFLICT))
+               .agg(F.max("_t").alias("_max_t"),
+                    F.max(order_code(t, F.col("_vid"))).alias("_hi"),
+                    F.max(order_code(t, -F.col("_vid"))).alias("_lo")))
+
+    at = F.col("_t")
+    # Two versions share the latest load time exactly when the greatest and
+    # the smallest version id at that time differ.
+    conflict = order_code_tie("_hi") != -order_code_tie("_lo")
+    status = (F.when(at < F.col("_max_t"), F.lit(SUPERSEDED))
+              .when(conflict, F.lit(CONFLICT))
               .otherwise(F.lit(KEPT)))
-    out = versions.join(per_key, key).select(*business, "_rep", status.alias("status"))
+    rep = F.struct(at.alias("loaded_at"), order_code_tie("_rc").alias("batch_id"))
+    out = versions.join(per_key, key).select(*business, rep.alias("_rep"),
+                                             status.alias("status"))
 
     if spec.references_models:
         if kept_model_ids is None:
