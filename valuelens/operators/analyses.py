@@ -70,12 +70,16 @@ def category_scores(scores: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def latest_suite_scores(scores: DataFrame) -> DataFrame:
-    """Per model and suite, the score recorded last and how many dates were recorded."""
-    picked = (scores.groupBy("model_id", "benchmark_name")
-              .agg(F.max_by(F.struct("recorded_date", "score"), "recorded_date").alias("_l"),
-                   F.count(F.lit(1)).alias("dates_recorded")))
-    return picked.select("model_id", "benchmark_name", F.col("_l.recorded_date").alias("recorded_date"),
-                         F.col("_l.score").alias("score"), "dates_recorded")
+    """Per model and suite, the score recorded last and how many dates were recorded.
+
+    A clean table holds one score per model, suite and date, so the latest
+    date is unique; date and score are fixed-width, which keeps this a hash
+    aggregate over the largest table.
+    """
+    return (scores.groupBy("model_id", "benchmark_name")
+            .agg(F.max("recorded_date").alias("recorded_date"),
+                 F.max_by("score", "recorded_date").alias("score"),
+                 F.count(F.lit(1)).alias("dates_recorded")))
 
 
 def tier_intervals(tiers: DataFrame) -> DataFrame:

@@ -24,6 +24,16 @@ from pyspark.sql import functions as F
 from valuelens.operators.lookup import join_lookup
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """df computed once and written to the shared checkpoint folder.
+
+    An exact rank reads its input several times (cut points, bucket totals,
+    the final join); without this, an aggregation over a large table upstream
+    would run once per read. The written copy also outlives a lost executor.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _bucket_count(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -89,14 +99,24 @@ def _attach(df: DataFrame, ranks: DataFrame, value: str, by: Sequence[str],
     return df.join(r, cond, "left").drop(*[f"_k_{c}" for c in by], "_k_value")
 
 
-def rank_desc(df: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rank with gaps, highest first, within groups; nulls share the rank after all non-nulls."""
+def rank_desc(df: DataFrame, value: str, name: str, by: Sequence[str] = (),
+              once: bool = True) -> DataFrame:
+    """Rank with gaps, highest first, within groups; nulls share the rank after all non-nulls.
+
+    With `once`, the input is materialised first; pass False when it already is.
+    """
+    df = materialize(df) if once else df
     ranks = ordered_counts(df, value, by, descending=True)
     return _attach(df, ranks, value, by, (F.col("_before") + 1).cast("bigint"), name)
 
 
-def average_rank(df: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Ascending rank where ties share the mean of their positions; null stays null."""
+def average_rank(df: DataFrame, value: str, name: str, by: Sequence[str] = (),
+                 once: bool = True) -> DataFrame:
+    """Ascending rank where ties share the mean of their positions; null stays null.
+
+    With `once`, the input is materialised first; pass False when it already is.
+    """
+    df = materialize(df) if once else df
     present = df.where(F.col(value).isNotNull())
     ranks = ordered_counts(present, value, by, descending=False)
     avg = (F.col("_before").cast("double") + (F.col("_n").cast("double") + F.lit(1.0)) / F.lit(2.0))
@@ -104,7 +124,7 @@ def average_rank(df: DataFrame, value: str, name: str, by: Sequence[str] = ()) -
 
 
 def order_statistics(df: DataFrame, value: str, probs: dict[str, float],
-                     by: Sequence[str] = ()) -> DataFrame:
+                     by: Sequence[str] = (), once: bool = True) -> DataFrame:
     """Linearly interpolated percentiles of the non-null values per group.
 
     For m sorted values the p-quantile sits at 0-based position (m - 1) * p,
@@ -113,10 +133,15 @@ def order_statistics(df: DataFrame, value: str, probs: dict[str, float],
     are absent.
     """
     by = list(by)
+    df = materialize(df) if once else df
     present = df.where(F.col(value).isNotNull())
     ranks = ordered_counts(present, value, by, descending=False)
-    sizes = ranks.groupBy(*by).agg(F.sum("_n").alias("m"))
-    joined = ranks.join(sizes, by, "inner") if by else ranks.crossJoin(F.broadcast(sizes))
+    if by:
+        joined = ranks.join(ranks.groupBy(*by).agg(F.sum("_n").alias("m")), by, "inner")
+    else:
+        # One group: its size is a single number, passed to the tasks as a literal.
+        total = ranks.agg(F.sum("_n")).first()[0]
+        joined = ranks.withColumn("m", F.lit(int(total or 0)).cast("bigint"))
 
     covers = []
     aggs = []

@@ -134,10 +134,10 @@ def surrogate_ids(spark: SparkSession, landing_dir: str, store: TableStore | Non
         keyed = clean[spec.name].select(key_text(spec.key).alias("row_key"))
         if spec.name in current:
             stored = store.read(spec.name)
-            top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+            top = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
             new = keyed.join(stored.select("row_key"), "row_key", "left_anti")
-            numbered = dense_index(new, ["row_key"], "_n").crossJoin(F.broadcast(top)).select(
-                "row_key", (F.col("_n") + F.col("top")).alias("id"))
+            numbered = dense_index(new, ["row_key"], "_n").select(
+                "row_key", (F.col("_n") + F.lit(int(top))).alias("id"))
             ids = stored.select("row_key", "id").unionByName(numbered)
         else:
             ids = dense_index(keyed, ["row_key"], "id")
