@@ -176,3 +176,35 @@ def test_bootstrap_report_equals_numpy(spark):
     assert math.isclose(r["std_spearman"], present.std(ddof=1))
     for name, p in (("p10", 10), ("p50", 50), ("p90", 90)):
         assert math.isclose(r[name], np.percentile(present, p))
+
+
+def test_block_sums_equal_the_drawn_rows_across_many_blocks(spark):
+    from valuelens.operators import bootstrap as BS
+    scores, _, _, _ = _scores(spark)
+    drawn = BS.resample(spark, scores, 9, seed=11, block_rows=7).toPandas()
+    want = drawn.groupby(["replicate", "model_id"])["score"].mean()
+    got = {(r["replicate"], r["model_id"]): r["mean"]
+           for r in BS.resampled_means(spark, scores, 9, seed=11, block_rows=7).collect()}
+    assert set(got) == set(want.index)
+    for k, v in want.items():
+        assert math.isclose(got[k], v, rel_tol=1e-12)
+    per_rep = drawn.groupby("replicate")["draw"].agg(["min", "max", "count", "nunique"])
+    n = scores.count()
+    assert (per_rep["min"] == 0).all() and (per_rep["max"] == n - 1).all()
+    assert (per_rep["count"] == n).all() and (per_rep["nunique"] == n).all()
+
+
+def test_draw_counts_are_uniform_over_rows(spark):
+    from valuelens.operators import bootstrap as BS
+    scores, _, _, n = _scores(spark)
+    n_boot = 400
+    drawn = BS.resample(spark, scores, n_boot, seed=0, block_rows=5).toPandas()
+    counts = drawn.groupby(["model_id", "benchmark_name", "recorded_date"]).size()
+    counts = counts.reindex(pd.MultiIndex.from_frame(
+        scores.select("model_id", "benchmark_name", "recorded_date").toPandas()), fill_value=0)
+    expected = n_boot  # n_boot * n draws spread over n rows
+    chi2 = float(((counts - expected) ** 2 / expected).sum())
+    df = n - 1
+    z = 3.090  # one-sided 0.001 quantile of the standard normal
+    critical = df * (1 - 2 / (9 * df) + z * math.sqrt(2 / (9 * df))) ** 3
+    assert chi2 < critical
