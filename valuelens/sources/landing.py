@@ -12,6 +12,7 @@ import inspect
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import valuelens
@@ -49,13 +50,24 @@ def _rules_digest() -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()
 
 
+def _file_stamps(spark: SparkSession, paths: list[str]) -> list[list]:
+    """(path, length, modification time) of every file under the given paths.
+
+    Only the listing is read, never the file contents, so a replaced file
+    with the same name still changes the fingerprint. One job lists all paths.
+    """
+    listing = (spark.read.format("binaryFile").load(paths)
+               .select("path", "length", F.col("modificationTime").cast("string"))
+               .collect())
+    return sorted([r[0], int(r[1]), r[2]] for r in listing)
+
+
 def landing_fingerprint(spark: SparkSession, landing_dir: str) -> str:
     """Identity of the landed files and the cleaning rules.
 
     It changes when files are added or replaced, or when the rules change.
     """
-    files = {name: sorted(read_table(spark, landing_dir, name).inputFiles())
-             for name in S.RAW_TABLES}
+    files = _file_stamps(spark, [table_path(landing_dir, name) for name in S.RAW_TABLES])
     blob = json.dumps({"version": valuelens.__version__, "rules": _rules_digest(),
                        "files": files}, sort_keys=True)
     return hashlib.sha1(blob.encode("utf-8")).hexdigest()
