@@ -24,7 +24,7 @@ from valuelens.functions import (
     safe_ratio,
 )
 from valuelens.operators.lookup import join_lookup, maybe_broadcast
-from valuelens.operators.ranking import latest_by, rank_desc
+from valuelens.operators.ranking import latest_by, materialize, order_statistics, rank_desc
 
 
 # ---------------------------------------------------------------- building blocks
@@ -322,3 +322,33 @@ def category_mapping(raw_scores: DataFrame, categories: DataFrame,
                          "benchmark_name", how="left")
     return mapped.select("benchmark_name", F.coalesce("category", F.lit(other)).alias("category"),
                          "rows")
+
+
+# ---------------------------------------------------------------- load monitoring
+
+def quarantine_by_batch(quarantined: DataFrame) -> DataFrame:
+    """Rejected landing rows per table, load batch and outcome, to find the exports that
+    bring most of the bad rows."""
+    return (quarantined.groupBy("table_name", "batch_id", "outcome")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("table_name", "batch_id", "outcome"))
+
+
+def score_lateness(scores: DataFrame, late_days: int = settings.LATE_DAYS) -> DataFrame:
+    """Per load batch of clean scores: rows, rows recorded more than `late_days` before they
+    landed, and the exact median and largest lag in days.
+
+    A batch may hold most of the rows; the median comes from counts per
+    distinct lag, so no batch is gathered in one task.
+    """
+    lag = F.datediff(F.to_date("loaded_at"), F.col("recorded_date"))
+    rows = materialize(scores.select("batch_id", lag.alias("lag_days")))
+    per = rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("lag_days") > F.lit(late_days)).alias("late_rows"),
+        F.max("lag_days").alias("max_lag_days"))
+    median = order_statistics(rows, "lag_days", {"median_lag_days": 0.5}, by=["batch_id"],
+                              once=False).select("batch_id", "median_lag_days")
+    return (per.join(median, "batch_id", "left")
+            .select("batch_id", "rows", "late_rows", "median_lag_days", "max_lag_days")
+            .orderBy("batch_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens import schema as S
-from valuelens.operators import cleaning
+from valuelens.operators import analyses, cleaning
 from valuelens.sources.landing import landing_fingerprint, read_landings
 from valuelens.sources.store import TableStore, new_run_id
 
@@ -117,6 +117,11 @@ def quarantine_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("table_name", "outcome", "row_key", "model_id", "batch_id", "loaded_at"))
 
 
+def quarantine_by_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """(table_name, batch_id, outcome, rows): rejected landing rows per load batch."""
+    return analyses.quarantine_by_batch(ensure_clean_store(spark, landing_dir).read(QUARANTINE))
+
+
 def row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Number of rows in each stored clean table."""
     store = ensure_clean_store(spark, landing_dir)
@@ -283,3 +288,9 @@ SELECT 'model_catalog' AS table_name, count(*) AS rows FROM clean_models
 UNION ALL SELECT 'score_runs', count(*) FROM clean_scores
 UNION ALL SELECT 'price_points', count(*) FROM clean_prices
 """
+
+QUARANTINE_BY_BATCH_SQL = f"""
+SELECT table_name, batch_id, outcome, count(*) AS rows
+FROM ({QUARANTINE_ROWS_SQL}) q
+GROUP BY table_name, batch_id, outcome
+"""

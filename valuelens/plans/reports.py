@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuelens import schema as S
+from valuelens import settings
 from valuelens.functions import nan_to_null
 from valuelens.operators import analyses as A
 from valuelens.plans.refresh import CLEANED_LANDINGS_SQL, read_clean
@@ -187,6 +188,12 @@ def table_preview(spark: SparkSession, landing_dir: str, n: int = 5) -> DataFram
     return head.unionByName(tail).orderBy("position", "row_number")
 
 
+def score_lateness(spark: SparkSession, landing_dir: str,
+                   late_days: int = settings.LATE_DAYS) -> DataFrame:
+    """Per load batch of the clean score table: rows, late rows, median and largest lag."""
+    return A.score_lateness(read_clean(spark, landing_dir)[S.SCORES], late_days)
+
+
 # Reference SQL (DuckDB dialect) over the raw landings, extending the cleaning
 # rules of valuelens.plans.refresh. Rounding is written as sign * floor(|x| *
 # 10^n + 0.5) / 10^n, half away from zero, the same formula the Spark jobs use.
@@ -371,3 +378,12 @@ SELECT 'tail', row_number() OVER (ORDER BY model_id DESC, effective_date DESC),
        model_id, input_cost_per_1m, output_cost_per_1m, currency, effective_date, source_url
 FROM clean_prices QUALIFY row_number() OVER (ORDER BY model_id DESC, effective_date DESC) <= 5
 """
+
+SCORE_LATENESS_SQL = CLEANED_LANDINGS_SQL + """,
+lags AS (
+  SELECT batch_id, date_diff('day', recorded_date, CAST(loaded_at AS DATE)) AS lag_days
+  FROM clean_scores)
+SELECT batch_id, count(*) AS rows, count_if(lag_days > 90) AS late_rows,
+       quantile_cont(lag_days, 0.5) AS median_lag_days, max(lag_days) AS max_lag_days
+FROM lags GROUP BY batch_id
+"""

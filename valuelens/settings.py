@@ -28,6 +28,9 @@ BOOTSTRAP_REPLICATES = 200
 BOOTSTRAP_SEED = 0
 DEFAULT_CURRENCY = "USD"
 
+# A score recorded more than this many days before it landed counts as late.
+LATE_DAYS = 90
+
 # A lookup table is broadcast to every task only when it has at most this
 # many rows; larger ones take a shuffle join.
 BROADCAST_ROW_LIMIT = 100_000
