@@ -61,18 +61,21 @@ def portion_facts(raw: dict[str, DataFrame]) -> list[Portion]:
 
 
 def key_overlaps(df: DataFrame, spec: S.TableSpec) -> dict[int, set[int]]:
-    """For each batch, the earlier batches holding one of its keys."""
-    batches_per_key = (df.groupBy(*spec.key)
-                       .agg(F.array_sort(F.collect_set("batch_id")).alias("b"))
-                       .where(F.size("b") > 1))
-    pairs = (batches_per_key
-             .select(F.explode("b").alias("later"), "b")
-             .select("later", F.explode("b").alias("earlier"))
-             .where(F.col("earlier") < F.col("later"))
-             .distinct().collect())
+    """For each batch, the earlier batches holding one of its keys.
+
+    Spark reduces the keys to the distinct sets of batches that share a key;
+    only those sets, bounded by the batches and not by the rows, reach the
+    driver, where each set is read in batch order.
+    """
+    shared = (df.groupBy(*spec.key)
+              .agg(F.array_sort(F.collect_set("batch_id")).alias("b"))
+              .where(F.size("b") > 1)
+              .select("b").distinct().collect())
     out: dict[int, set[int]] = defaultdict(set)
-    for r in pairs:
-        out[int(r["later"])].add(int(r["earlier"]))
+    for r in shared:
+        batches = [int(x) for x in r["b"]]
+        for i, later in enumerate(batches):
+            out[later].update(batches[:i])
     return out
 
 
