@@ -142,3 +142,19 @@ def test_report_suite_lists_the_six_reports_in_order(spark):
     rows = publishing.report_suite(spark, data_dir("sf0.001")).orderBy("position").collect()
     assert [r["report"] for r in rows] == [name for name, _ in publishing.REPORTS]
     assert all(r["rows"] > 0 for r in rows)
+
+
+def test_benchmark_matrix_duplicate_policy(spark):
+    from valuelens.operators import analyses as A
+    models = spark.createDataFrame([("m", "P")], "model_id string, provider string")
+    scores = spark.createDataFrame(
+        [("m", "MMLU", dt.date(2024, 1, 1), 50.0), ("m", "MMLU", dt.date(2024, 2, 1), 60.0),
+         ("m", "MATH", dt.date(2024, 1, 1), 30.0)],
+        "model_id string, benchmark_name string, recorded_date date, score double")
+    row = A.benchmark_matrix(models, scores).first()
+    assert (row["MMLU"], row["HumanEval"], row["MATH"], row["GPQA"], row["provider"]) == (
+        60.0, None, 30.0, None, "P")
+    with pytest.raises(ValueError):
+        A.benchmark_matrix(models, scores, on_duplicate="raise")
+    single = scores.where(F.col("recorded_date") == dt.date(2024, 1, 1))
+    assert A.benchmark_matrix(models, single, on_duplicate="raise").first()["MMLU"] == 50.0

@@ -242,12 +242,26 @@ def benchmark_leaders(models: DataFrame, scores: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- chart data and more
 
 def benchmark_matrix(models: DataFrame, scores: DataFrame,
-                     suites: Sequence[str] = settings.SUITES) -> DataFrame:
-    """One row per scored model, one column per suite (latest recorded score), then provider."""
+                     suites: Sequence[str] = settings.SUITES,
+                     on_duplicate: str = "latest") -> DataFrame:
+    """One row per scored model, one column per suite, then provider.
+
+    A model scored on one suite at several dates shows its latest score with
+    `on_duplicate="latest"`; `"raise"` refuses such input instead. Every
+    requested suite gets a column, so the schema does not depend on the data.
+    """
+    if on_duplicate not in ("latest", "raise"):
+        raise ValueError(f"on_duplicate must be 'latest' or 'raise', not {on_duplicate!r}")
     latest = latest_suite_scores(scores)
+    if on_duplicate == "raise":
+        repeated = latest.where(F.col("dates_recorded") > 1).select(
+            "model_id", "benchmark_name").limit(1).collect()
+        if repeated:
+            m, b = repeated[0]
+            raise ValueError(f"model {m!r} has more than one score for suite {b!r}")
     wide = (latest.groupBy("model_id")
             .pivot("benchmark_name", list(suites))
-            .agg(F.first("score")))
+            .agg(F.max("score")))
     for s in suites:
         if s not in wide.columns:
             wide = wide.withColumn(s, F.lit(None).cast("double"))
