@@ -158,3 +158,16 @@ def test_benchmark_matrix_duplicate_policy(spark):
         A.benchmark_matrix(models, scores, on_duplicate="raise")
     single = scores.where(F.col("recorded_date") == dt.date(2024, 1, 1))
     assert A.benchmark_matrix(models, single, on_duplicate="raise").first()["MMLU"] == 50.0
+
+
+def test_fingerprint_follows_replaced_files(spark):
+    from valuelens.sources.landing import landing_fingerprint
+    landing = _valid_landing(spark)
+    before = landing_fingerprint(spark, landing)
+    assert landing_fingerprint(spark, landing) == before
+    prices = read_table(spark, landing, S.PRICES)
+    extra = prices.limit(1).withColumn("effective_date", F.lit("2025-01-01"))
+    prices.unionByName(extra).write.mode("overwrite").parquet(f"{landing}/{S.PRICES}.parquet.new")
+    spark.read.parquet(f"{landing}/{S.PRICES}.parquet.new").write.mode("overwrite").parquet(
+        f"{landing}/{S.PRICES}.parquet")
+    assert landing_fingerprint(spark, landing) != before
