@@ -22,7 +22,7 @@ from valuelens.plans.refresh import (
 )
 from valuelens.plans.reports import categories, tiers
 from valuelens.sources import sinks
-from valuelens.sources.store import StoreEmptyError, TableStore, new_run_id
+from valuelens.sources.store import TableStore, new_run_id
 
 # The six standard reports, in order, with the dataset names of the site export.
 REPORTS = (
@@ -48,11 +48,9 @@ class _Stored:
     """The stored clean tables and a shared, materialised model summary."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, store: TableStore):
-        if not store.has(*CLEAN_TABLES):
-            raise StoreEmptyError(f"no clean tables stored under {store.root}")
         self.spark = spark
         self.landing_dir = landing_dir
-        self.t = {name: store.read(name) for name in CLEAN_TABLES}
+        self.t = store.read_all(CLEAN_TABLES)  # raises StoreEmptyError when none are stored
         summary = A.model_summary(self.t[S.MODELS], self.t[S.SCORES], self.t[S.PRICES])
         # Written once to the shared checkpoint folder; every report reads it.
         self.summary = summary.checkpoint(eager=True)

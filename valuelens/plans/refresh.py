@@ -88,7 +88,7 @@ def ensure_clean_store(spark: SparkSession, landing_dir: str) -> TableStore:
 def read_clean(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     """The stored clean model, score and price tables, by landing table name."""
     store = ensure_clean_store(spark, landing_dir)
-    return {name: store.read(name) for name in CLEAN_TABLES}
+    return store.read_all(CLEAN_TABLES)
 
 
 def clean_tables(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -136,6 +136,14 @@ class TableStore:
             raise StoreEmptyError(f"no table {name!r} has been stored under {self.root}")
         return cur[name][0]
 
+    def read_all(self, names) -> dict[str, DataFrame]:
+        """Several Parquet tables from one look at the commit log, so they belong together."""
+        cur = self.current()
+        missing = [n for n in names if n not in cur]
+        if missing:
+            raise StoreEmptyError(f"no table {missing[0]!r} has been stored under {self.root}")
+        return {n: self.spark.read.parquet(cur[n][0]) for n in names}
+
     def read(self, name: str, fmt: str = "parquet", schema: T.StructType | None = None,
              **options) -> DataFrame:
         reader = self.spark.read.format(fmt)
