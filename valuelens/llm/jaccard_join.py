@@ -44,10 +44,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles.shingle_set(shingles.word_hashes(t)) for t in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], batch["g"], pa.array([len(s) for s in sets], pa.int64()),
+            [batch["id"], pa.array([len(s) for s in sets], pa.int64()),
              pa.array([shingles.bitmap(s) for s in sets], pa.binary()),
              pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["id", "g", "n", "bits", "items"])
+            ["id", "n", "bits", "items"])
 
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
                     F.sum(F.shiftright(F.xxhash64("id", F.lit(1)), 20)).alias("y"))
                .filter("members > 1"))
     kept = buckets.groupBy("members", "x", "y").agg(F.min("key").alias("key"))
-    return postings.join(kept.select("key"), "key").withColumnRenamed("key", "g")
+    return postings.join(kept.select("key"), "key").withColumnRenamed("key", "g").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,12 +90,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = known.join(alike.select(F.col("b").alias("id")), "id", "left_anti")
     postings = (sets.select("id", F.posexplode("keys").alias("band", "key"))
                 .select("id", F.xxhash64("band", "key").alias("key")))
-    meeting = shared_buckets(postings).join(sets.select("id", "n", "bits"), "id")
-    groups = connected_components(links_in_groups(meeting, PERCENT, exact=False))
-    compared = (texts.join(groups.select("id", F.col("component").alias("g")), "id")
-                .filter("text is not null").mapInArrow(
-                    _sets, "id long, g long, n long, bits binary, items binary"))
-    links = links_in_groups(compared, PERCENT, exact=True)
+    maybe = links_in_groups(shared_buckets(postings), sets, PERCENT, exact=False)
+    groups = connected_components(maybe).withColumnRenamed("component", "g").checkpoint()
+    compared = (texts.filter("text is not null").join(groups.select("id"), "id")
+                .mapInArrow(_sets, "id long, n long, bits binary, items binary"))
+    links = links_in_groups(groups, compared, PERCENT, exact=True)
     found = connected_components(links.unionByName(alike)).withColumnRenamed("id", "of")
     return (signed.select("id", "n").join(found, F.col("id") == F.col("of"), "left")
             .select("id", F.col("n").alias("n_shingles"),

@@ -86,9 +86,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id",
     postings = (signed.select("id", F.posexplode("bands").alias("band", "value"))
                 .select("id", F.xxhash64("band", "value").alias("key")).distinct())
     meeting = shared_buckets(postings.checkpoint())
-    sets = signed.select("id", "n", "bits", "items").join(
-        meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    links = links_in_groups(meeting.join(sets, "id"), PERCENT, exact=True)
+    sets = signed.join(meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    links = links_in_groups(meeting, sets, PERCENT, exact=True)
     found = connected_components(links).select(F.col("id").alias("key"), "component")
     grouped = (places.join(found, "key", "left")
                .withColumn("cluster", F.coalesce("component", "key")).drop("component", "key"))

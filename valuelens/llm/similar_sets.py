@@ -70,22 +70,24 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[np.minimum(at, len(b) - 1)] == a))
 
 
-def links_in_groups(sets: DataFrame, percent: int, exact: bool) -> DataFrame:
+def links_in_groups(members: DataFrame, sets: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Links (a, b) between similar sets of the same group.
 
-    `sets` has g (group), id, n (size), bits, and items (sorted 64-bit values as
-    bytes) if `exact`. A group larger than BLOCK is cut into blocks by id hash,
-    and each pair of blocks is a tile of its own, so no task holds a whole hot
-    group. Links of a tile form trees, so there are fewer than its rows.
+    `members` has g (group) and id. `sets` has, once for each id, n (size), bits,
+    and items (sorted 64-bit values as bytes) if `exact`. A group larger than
+    BLOCK is cut into blocks by id hash, and each pair of blocks is a tile of its
+    own, so no task holds a whole hot group. Links of a tile form trees, so there
+    are fewer than its rows.
     """
-    sizes = sets.groupBy("g").agg(F.count("*").alias("members")).filter("members > 1").checkpoint()
+    sizes = members.groupBy("g").agg(F.count("*").alias("members")).filter("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id", F.lit(7)), blocks).cast("int")
-    tiles = (sets.join(sizes, "g")
+    tiles = (members.join(sizes, "g")
              .withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
-             .select("g", "i", "j", "id", "n", "bits", *["items"] * exact))
+             .select("id", "g", F.least("own", "other").alias("i"),
+                     F.greatest("own", "other").alias("j"))
+             .join(sets.select("id", "n", "bits", *["items"] * exact), "id"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
