@@ -171,3 +171,38 @@ def test_fingerprint_follows_replaced_files(spark):
     spark.read.parquet(f"{landing}/{S.PRICES}.parquet.new").write.mode("overwrite").parquet(
         f"{landing}/{S.PRICES}.parquet")
     assert landing_fingerprint(spark, landing) != before
+
+
+def test_appended_rows_read_back(spark, tmp_path):
+    from valuelens.plans import loading
+    from valuelens.sources.store import TableStore
+
+    # Made up: one sound batch, and one that repeats a stored key.
+    out = str(tmp_path / "landing")
+    stamp = "timestamp_ntz'2024-01-01 00:00:00'"
+    spark.sql(f"""SELECT * FROM VALUES
+        ('a', 'P', 'A', '1', '2024-01-01', 1000L, 10.0D, 1L, {stamp}),
+        ('b', 'P', 'B', '1', '2024-01-01', 1000L, 10.0D, 1L, {stamp}),
+        ('a', 'P', 'A', '1', '2024-01-01', 1000L, 10.0D, 2L, {stamp})
+        AS t(model_id, provider, model_name, version, release_date, context_window_tokens,
+             tokens_per_second, batch_id, loaded_at)""").write.parquet(f"{out}/model_catalog.parquet")
+    for name in ("score_runs", "price_points", "suite_categories", "tier_bounds"):
+        (spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").limit(0)
+         .write.parquet(f"{out}/{name}.parquet"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = sorted(map(tuple, loading.table_append(spark, out, store).collect()))
+    assert [(b, ok) for b, t, _, ok, _ in first if t == "model_catalog"] == [(1, True), (2, False)]
+    assert {r.model_id for r in store.read("model_catalog/batch=1").collect()} == {"a", "b"}
+    assert sorted(map(tuple, loading.table_append(spark, out, store).collect())) == first
+
+
+def test_ranks_take_no_longer_with_many_shuffle_partitions(spark):
+    from valuelens.operators.ranking import _bucket_count, cut_points
+
+    few = spark.range(20_000).selectExpr("cast(id as double) as v")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "10000")
+    try:
+        assert cut_points(few, "v", _bucket_count(few)) == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

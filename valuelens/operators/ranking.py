@@ -16,6 +16,7 @@ points are approximate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from valuelens.operators.lookup import join_lookup
 
+#: Rows that one task sorts for an exact rank.
+ROWS_PER_BUCKET = 500_000
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """df computed once and written to the shared checkpoint folder.
@@ -35,8 +39,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _bucket_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    """Buckets of about ROWS_PER_BUCKET rows, whatever the number of shuffle partitions."""
+    return max(1, math.ceil(df.count() / ROWS_PER_BUCKET))
 
 
 def cut_points(df: DataFrame, value: str, buckets: int) -> list[float]:

@@ -128,9 +128,12 @@ def raise_on_foreign_keys(counts: DataFrame) -> None:
 
 
 def raise_on_violations(counts: DataFrame, value: str = "violations") -> None:
-    """Fail when any count is above zero, or when any offending row is listed."""
+    """Fail naming every table and rule with a count above zero.
+
+    `counts` has one row for each table and rule, so the message stays short.
+    """
     cols = [c for c in counts.columns if c != value]
-    bad = counts.where(F.col(value) > 0).limit(20).collect()
+    bad = counts.where(F.col(value) > 0).collect()
     if bad:
         parts = [" ".join(str(r[c]) for c in cols) + f": {r[value]}" for r in bad]
         raise LoadRuleViolation("load rule violated: " + "; ".join(parts))

@@ -100,8 +100,9 @@ def table_append(spark: SparkSession, landing_dir: str, store: TableStore | None
             continue
         run_id = new_run_id()
         rows = AP.accepted_rows(spark, raw[name], spec, batches)
-        path = store.stage(name, rows.repartition("batch_id"), run_id,
-                           partitionBy="batch_id")
+        # Rebalancing keeps a batch's rows together, but splits a large batch over tasks.
+        path = store.stage(name, rows.hint("rebalance", "batch_id"), run_id,
+                           partition_by="batch_id")
         store.commit(run_id, {f"{name}/batch={b}": f"{path}/batch_id={b}" for b in batches})
     return spark.createDataFrame(
         [(b, t, n, ok, n if ok else 0) for b, t, n, ok in decisions],

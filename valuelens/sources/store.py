@@ -86,12 +86,14 @@ class TableStore:
         return f"{self.root}/tables/{name}/{run_id}"
 
     def stage(self, name: str, df: DataFrame, run_id: str, fmt: str = "parquet",
-              **options) -> str:
+              partition_by: str | None = None, **options) -> str:
         """Write a new version of a table; it stays invisible until committed."""
         path = self.table_path(name, run_id)
         writer = df.write.mode("errorifexists").format(fmt)
         for k, v in options.items():
             writer = writer.option(k, v)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
         writer.save(path)
         return path
 
@@ -119,9 +121,10 @@ class TableStore:
         if commits is None:
             return {}
         latest = (commits
-                  .select("run_id", "fingerprint", F.explode("tables").alias("name", "path"))
+                  .select("run_id", "committed_at", "fingerprint", F.explode("tables").alias("name", "path"))
                   .groupBy("name")
-                  .agg(F.max_by(F.struct("path", "run_id", "fingerprint"), "run_id").alias("c"))
+                  .agg(F.max_by(F.struct("path", "run_id", "fingerprint"),
+                                F.struct("committed_at", "run_id")).alias("c"))
                   .collect())
         return {r["name"]: (r["c"]["path"], r["c"]["run_id"], r["c"]["fingerprint"])
                 for r in latest}
