@@ -35,16 +35,19 @@ def _paragraphs(text: bytes) -> Iterator[tuple[int, np.ndarray, int]]:
 
 def _list_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(doc, k, len(words), key)
+        rows = [(doc, k, len(words), key, shingles.band_keys(
+                    shingles.shingle_set(words), BANDS, ROWS).view(np.int64).tolist())
                 for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True)
                 for k, words, key in _paragraphs(text)]
-        columns = zip(*rows, strict=True) if rows else [()] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                         ["id", "paragraph", "words", "key"])
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+            ["id", "paragraph", "words", "key", "bands"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle sets and band keys of the paragraphs at the places that a row names."""
+    """Shingle sets of the paragraphs at the places that a row names."""
     for batch in batches:
         rows = []
         for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
@@ -52,13 +55,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k, words, key in _paragraphs(text):
                 if k in wanted:
                     items = shingles.shingle_set(words)
-                    bands = shingles.band_keys(items, BANDS, ROWS).view(np.int64).tolist()
-                    rows.append((key, len(items), shingles.bitmap(items), items.tobytes(), bands))
-        columns = list(zip(*rows, strict=True)) if rows else [()] * 5
-        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+                    rows.append((key, len(items), shingles.bitmap(items), items.tobytes()))
+        columns = zip(*rows, strict=True) if rows else [()] * 4
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-            ["id", "n", "bits", "items", "bands"])
+            ["id", "n", "bits", "items"])
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id",
@@ -77,19 +79,22 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id",
                          F.col(text_col).cast("binary").alias("text"))
              .filter("id is not null and text is not null"))
     places = texts.mapInArrow(
-        _list_paragraphs, "id long, paragraph long, words long, key long").checkpoint()
-    firsts = (places.groupBy("key").agg(F.min(F.struct("id", "paragraph")).alias("at"))
-              .groupBy("at.id").agg(F.collect_set("at.paragraph").alias("places")))
-    # A repeated row would yield its paragraphs twice.
-    signed = texts.join(firsts, "id").mapInArrow(
-        _sign, "id long, n long, bits binary, items binary, bands array<long>")
-    postings = (signed.select("id", F.posexplode("bands").alias("band", "value"))
-                .select("id", F.xxhash64("band", "value").alias("key")).distinct())
-    meeting = shared_buckets(postings.checkpoint())
-    sets = signed.join(meeting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+        _list_paragraphs,
+        "id long, paragraph long, words long, key long, bands array<long>").checkpoint()
+    firsts = places.groupBy("key").agg(F.min(F.struct("id", "paragraph")).alias("at")).select(
+        "key", "at.*").checkpoint()
+    postings = (places.join(firsts, ["key", "id", "paragraph"], "left_semi")
+                .select(F.col("key").alias("id"), F.posexplode("bands").alias("band", "value"))
+                .select("id", F.xxhash64("band", "value").alias("key")))
+    meeting = shared_buckets(postings)
+    # Only texts with a paragraph that meets another are read for their shingles.
+    wanted = (firsts.join(meeting.select(F.col("id").alias("key")).distinct(), "key")
+              .groupBy("id").agg(F.collect_set("paragraph").alias("places")))
+    sets = texts.join(wanted, "id").mapInArrow(
+        _sign, "id long, n long, bits binary, items binary").dropDuplicates(["id"])
     links = links_in_groups(meeting, sets, PERCENT, exact=True)
     found = connected_components(links).select(F.col("id").alias("key"), "component")
-    grouped = (places.join(found, "key", "left")
+    grouped = (places.drop("bands").join(found, "key", "left")
                .withColumn("cluster", F.coalesce("component", "key")).drop("component", "key"))
     sizes = grouped.groupBy("cluster").agg(F.count("*").alias("copies"),
                                            F.min(F.struct("id", "paragraph")).alias("kept"))
