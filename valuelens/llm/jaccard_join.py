@@ -53,15 +53,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_buckets(postings: DataFrame) -> DataFrame:
     """Of (key, id) postings, those whose key has several ids, as (g, id).
 
-    Of keys with the same ids only one is kept, so two copies that agree in
-    many bands meet once.
+    A count for each key comes first, as most keys have one posting. Of keys with
+    the same ids only one is kept, so two copies that agree in many bands meet once.
     """
-    buckets = (postings.groupBy("key")
+    repeated = postings.groupBy("key").count().filter("count > 1").select("key")
+    members = postings.join(repeated, "key").distinct().checkpoint()
+    buckets = (members.groupBy("key")
                .agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("x"),
                     F.sum(F.shiftright(F.xxhash64("id", F.lit(1)), 20)).alias("y"))
                .filter("members > 1"))
     kept = buckets.groupBy("members", "x", "y").agg(F.min("key").alias("key"))
-    return postings.join(kept.select("key"), "key").withColumnRenamed("key", "g").checkpoint()
+    return members.join(kept.select("key"), "key").withColumnRenamed("key", "g").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -21,6 +21,8 @@ MIN_WORDS = 20
 PERCENT = 80
 #: Tuned for recall: a pair at the threshold is lost once in 100,000 times.
 BANDS, ROWS = shingles.tune_bands(PERCENT / 100, 1e-5, 20)
+#: Paragraphs that a task remembers, to sign copies once.
+REMEMBERED = 200_000
 
 
 def _paragraphs(text: bytes) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -34,11 +36,20 @@ def _paragraphs(text: bytes) -> Iterator[tuple[int, np.ndarray, int]]:
 
 
 def _list_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each paragraph; a copy of one just seen comes without its bands."""
+    seen = set()
     for batch in batches:
-        rows = [(doc, k, len(words), key, shingles.band_keys(
-                    shingles.shingle_set(words), BANDS, ROWS).view(np.int64).tolist())
-                for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                for k, words, key in _paragraphs(text)]
+        rows = []
+        for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for k, words, key in _paragraphs(text):
+                bands = None
+                if key not in seen:
+                    bands = shingles.band_keys(shingles.shingle_set(words), BANDS, ROWS)
+                    bands = bands.view(np.int64).tolist()
+                    if len(seen) == REMEMBERED:
+                        seen.clear()
+                    seen.add(key)
+                rows.append((doc, k, len(words), key, bands))
         columns = zip(*rows, strict=True) if rows else [()] * 5
         kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
@@ -81,18 +92,20 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id",
     places = texts.mapInArrow(
         _list_paragraphs,
         "id long, paragraph long, words long, key long, bands array<long>").checkpoint()
-    firsts = places.groupBy("key").agg(F.min(F.struct("id", "paragraph")).alias("at")).select(
-        "key", "at.*").checkpoint()
-    postings = (places.join(firsts, ["key", "id", "paragraph"], "left_semi")
-                .select(F.col("key").alias("id"), F.posexplode("bands").alias("band", "value"))
+    postings = (places.select(F.col("key").alias("id"), F.posexplode("bands").alias("band", "value"))
                 .select("id", F.xxhash64("band", "value").alias("key")))
     meeting = shared_buckets(postings)
     # Only texts with a paragraph that meets another are read for their shingles.
-    wanted = (firsts.join(meeting.select(F.col("id").alias("key")).distinct(), "key")
-              .groupBy("id").agg(F.collect_set("paragraph").alias("places")))
+    wanted = (places.select("key", "id", "paragraph")
+              .join(meeting.select(F.col("id").alias("key")).distinct(), "key")
+              .groupBy("key").agg(F.min(F.struct("id", "paragraph")).alias("at"))
+              .groupBy("at.id").agg(F.collect_set("at.paragraph").alias("places")))
     sets = texts.join(wanted, "id").mapInArrow(
-        _sign, "id long, n long, bits binary, items binary").dropDuplicates(["id"])
-    links = links_in_groups(meeting, sets, PERCENT, exact=True)
+        _sign, "id long, n long, bits binary, items binary").dropDuplicates(["id"]).checkpoint()
+    # The bitmaps part most paragraphs that met by chance. What they leave is compared exactly.
+    maybe = links_in_groups(meeting, sets, PERCENT, exact=False)
+    groups = connected_components(maybe).withColumnRenamed("component", "g").checkpoint()
+    links = links_in_groups(groups, sets, PERCENT, exact=True)
     found = connected_components(links).select(F.col("id").alias("key"), "component")
     grouped = (places.drop("bands").join(found, "key", "left")
                .withColumn("cluster", F.coalesce("component", "key")).drop("component", "key"))
