@@ -94,7 +94,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("id", F.xxhash64("band", "key").alias("key")))
     maybe = links_in_groups(shared_buckets(postings), sets, PERCENT, exact=False)
     groups = connected_components(maybe).withColumnRenamed("component", "g").checkpoint()
-    compared = (texts.filter("text is not null").join(groups.select("id"), "id")
+    compared = (texts.filter("text is not null")
+                .join(tables.stored(groups.select("id"), "compared"), "id")
                 .mapInArrow(_sets, "id long, n long, bits binary, items binary"))
     links = links_in_groups(groups, compared, PERCENT, exact=True)
     found = connected_components(links.unionByName(alike)).withColumnRenamed("id", "of")

@@ -22,3 +22,11 @@ def free_name(df: DataFrame, name: str) -> str:
 def scratch(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder that the session names in spark.checkpoint.dir."""
     return f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written to the shared folder and read again. Spark then knows its size, and in a
+    join broadcasts it below its own limit instead of shuffling a larger side."""
+    path = scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
