@@ -10,6 +10,7 @@ unchanged; ranks use unrounded values and rounding is applied last.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -366,3 +367,60 @@ def score_lateness(scores: DataFrame, late_days: int = settings.LATE_DAYS) -> Da
     return (per.join(median, "batch_id", "left")
             .select("batch_id", "rows", "late_rows", "median_lag_days", "max_lag_days")
             .orderBy("batch_id"))
+
+
+def score_freshness(scores: DataFrame, as_of: date | None) -> DataFrame:
+    """Per model and suite, the latest recorded date and its age in days at `as_of`."""
+    latest = scores.groupBy("model_id", "benchmark_name").agg(
+        F.max("recorded_date").alias("recorded_date"))
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("recorded_date"))
+    return latest.withColumn("age_days", age.cast("bigint"))
+
+
+# ---------------------------------------------------------------- vendors and publishers
+
+def provider_price_trend(models: DataFrame, prices: DataFrame, as_of: date | None) -> DataFrame:
+    """Per provider and month up to that of `as_of`, the mean blended cost of the prices in
+    effect on the month's last day, each priced model counting once.
+
+    A price covers the months from its own to the one before its successor's, so
+    each price row is expanded to its months without a join on dates.
+    """
+    month = F.trunc("effective_date", "month")
+    history = Window.partitionBy("model_id").orderBy("effective_date")
+    last = F.trunc(F.lit(as_of).cast("date"), "month")
+    spans = prices.select(
+        "model_id", blended_cost().alias("cost"), month.alias("first"),
+        F.least(F.add_months(F.lead(month).over(history), -1), last).alias("last"))
+    monthly = spans.where("first <= last").select(
+        "model_id", "cost",
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    return (monthly.join(models.select("model_id", "provider"), "model_id")
+            .groupBy("provider", "month")
+            .agg(F.avg("cost").alias("avg_cost_per_1m"), F.count(F.lit(1)).alias("models"))
+            .orderBy("provider", "month"))
+
+
+def source_bias(scores: DataFrame) -> DataFrame:
+    """Per publishing site, how far its scores lie above those of the other sites.
+
+    For each model and suite that a site shares with others, its mean is compared
+    with the mean of all the others' rows; the differences are then averaged. The
+    score rows are summed per model, suite and site before anything is compared,
+    so a model with most of the rows is no hot group.
+    """
+    site = F.lower(F.regexp_extract(F.coalesce("source_url", F.lit("")),
+                                    r"(?s)^.*?://([^/?#]*)", 1))
+    own = scores.groupBy("model_id", "benchmark_name", site.alias("source")).agg(
+        F.sum("score").alias("total"), F.count(F.lit(1)).alias("rows"))
+    pair = Window.partitionBy("model_id", "benchmark_name")
+    others = F.col("pair_rows") - F.col("rows")
+    difference = F.when(others > 0, F.col("total") / F.col("rows")
+                        - (F.col("pair_total") - F.col("total")) / others)
+    return (own.withColumn("pair_total", F.sum("total").over(pair))
+            .withColumn("pair_rows", F.sum("rows").over(pair))
+            .withColumn("difference", difference)
+            .groupBy("source")
+            .agg(F.sum("rows").alias("scores"), F.count("difference").alias("compared_pairs"),
+                 F.avg("difference").alias("mean_difference"))
+            .orderBy("source"))

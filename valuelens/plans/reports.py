@@ -8,6 +8,8 @@ never repeat the cleaning work.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -194,6 +196,29 @@ def score_lateness(spark: SparkSession, landing_dir: str,
     return A.score_lateness(read_clean(spark, landing_dir)[S.SCORES], late_days)
 
 
+def _last_load(spark: SparkSession, landing_dir: str, table: str) -> date | None:
+    """Day of the latest load of a landing, rejected rows included."""
+    return read_table(spark, landing_dir, table).agg(F.to_date(F.max("loaded_at"))).first()[0]
+
+
+def score_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Age of the latest clean score per model and suite at the latest score load."""
+    return A.score_freshness(read_clean(spark, landing_dir)[S.SCORES],
+                             _last_load(spark, landing_dir, S.SCORES))
+
+
+def provider_price_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Mean blended cost in effect per provider and month, up to the latest price load."""
+    t = read_clean(spark, landing_dir)
+    return A.provider_price_trend(t[S.MODELS], t[S.PRICES],
+                                  _last_load(spark, landing_dir, S.PRICES))
+
+
+def source_bias(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far each publishing site's scores lie above those of the other sites."""
+    return A.source_bias(read_clean(spark, landing_dir)[S.SCORES])
+
+
 # Reference SQL (DuckDB dialect) over the raw landings, extending the cleaning
 # rules of valuelens.plans.refresh. Rounding is written as sign * floor(|x| *
 # 10^n + 0.5) / 10^n, half away from zero, the same formula the Spark jobs use.
@@ -387,3 +412,42 @@ SELECT batch_id, count(*) AS rows, count_if(lag_days > 90) AS late_rows,
        quantile_cont(lag_days, 0.5) AS median_lag_days, max(lag_days) AS max_lag_days
 FROM lags GROUP BY batch_id
 """
+
+SCORE_FRESHNESS_SQL = CLEANED_LANDINGS_SQL + """
+SELECT model_id, benchmark_name, max(recorded_date) AS recorded_date,
+       date_diff('day', max(recorded_date),
+                 (SELECT CAST(max(loaded_at) AS DATE) FROM score_runs)) AS age_days
+FROM clean_scores GROUP BY model_id, benchmark_name
+"""
+
+PROVIDER_PRICE_TREND_SQL = CLEANED_LANDINGS_SQL + """,
+months AS (
+  SELECT CAST(unnest(generate_series(
+    (SELECT date_trunc('month', min(effective_date)) FROM clean_prices)::TIMESTAMP,
+    (SELECT date_trunc('month', max(loaded_at)) FROM price_points)::TIMESTAMP,
+    INTERVAL 1 MONTH)) AS DATE) AS month),
+in_effect AS (
+  SELECT month, model_id,
+         arg_max((input_cost_per_1m + output_cost_per_1m) / 2.0, effective_date) AS cost
+  FROM months JOIN clean_prices ON effective_date <= last_day(month) GROUP BY month, model_id)
+SELECT provider, month, avg(cost) AS avg_cost_per_1m, count(*) AS models
+FROM in_effect JOIN clean_models USING (model_id) GROUP BY provider, month
+"""
+
+SOURCE_BIAS_SQL = CLEANED_LANDINGS_SQL + """,
+sited AS (
+  SELECT model_id, benchmark_name, score, CASE WHEN contains(source_url, '://')
+    THEN lower(regexp_extract(substr(source_url, strpos(source_url, '://') + 3), '^[^/?#]*'))
+    ELSE '' END AS source
+  FROM clean_scores),
+pairs AS (
+  SELECT DISTINCT model_id, benchmark_name, source FROM sited),
+differences AS (
+  SELECT p.source, avg(s.score) FILTER (s.source = p.source)
+                   - avg(s.score) FILTER (s.source <> p.source) AS difference
+  FROM pairs p JOIN sited s USING (model_id, benchmark_name)
+  GROUP BY p.model_id, p.benchmark_name, p.source)
+SELECT source, (SELECT count(*) FROM sited s WHERE s.source = d.source) AS scores,
+       count(difference) AS compared_pairs, avg(difference) AS mean_difference
+FROM differences d GROUP BY source
+"""
