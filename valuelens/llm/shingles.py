@@ -7,8 +7,6 @@ shingle, its whole word sequence; a text without words has an empty set.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -44,15 +42,15 @@ def shingle_set(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
     return np.unique(window_hashes(words, width))
 
 
-@cache
-def _multipliers(n: int) -> np.ndarray:
-    return mix(np.arange(1, n + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
+#: One odd multiplier for each min-hash. A constant, as a cached function would not be
+#: shipped to workers with its code.
+_MULTIPLIERS = mix(np.arange(1, 1025, dtype=np.uint64) * _STEP) | np.uint64(1)
 
 
 def band_keys(items: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key per band: the hash of `rows` min-hashes of a non-empty set."""
     n = bands * rows
-    turn = _multipliers(n)
+    turn = _MULTIPLIERS[:n]
     low = np.full(n, np.iinfo(np.uint64).max)
     for at in range(0, len(items), 4096):  # so that long texts need little memory
         part = items[at:at + 4096, None] * turn
