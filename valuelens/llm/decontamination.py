@@ -30,57 +30,66 @@ UNITS = frozenset("""
 _NUMBER = regex.compile(r"[+-]?[$€£]?\d[\d.,:/]*(st|nd|rd|th|%)?")
 _NAME = regex.compile(r"\p{Lu}\p{Ll}[\p{L}'-]*")
 _EDGE = ".,;:!?\"'()[]{}<>*#&|"
+NUMBER, UNIT, NAME, ENDS = 1, 2, 3, 4
 
 
 class _Words(dict):
-    """Numbers each distinct word; tables hold what the word stands for."""
+    """Numbers each distinct word; the lists hold what the word stands for."""
 
     SIZE = 300_000
 
     def __init__(self):
         super().__init__()
         self.plain = np.zeros(self.SIZE, np.uint64)  # hash of the word itself
-        self.slot = np.zeros((2, self.SIZE), np.uint8)  # its slot, elsewhere and as a sentence's first
-        self.ends = np.zeros(self.SIZE, bool)
+        self.kind = np.zeros(self.SIZE, np.uint8)  # its slot, plus ENDS if it ends a sentence
 
     def __missing__(self, word: str) -> int:
         k = self[word] = len(self)
         core = word.strip(_EDGE) or word
-        self.plain[k] = xxh3_64_intdigest(core.lower())
-        kind = 1 if _NUMBER.fullmatch(core) else 2 if core.lower() in UNITS else 0
-        self.slot[:, k] = kind, kind
-        if not kind and _NAME.fullmatch(core):
-            self.slot[0, k] = 3
-        self.ends[k] = word.rstrip("\"')")[-1:] in (".", "!", "?")
+        small = core.lower()
+        self.plain[k] = xxh3_64_intdigest(small)
+        # Most words are small letters only, and can be neither numbers nor names.
+        kind = UNIT if small in UNITS else 0
+        if not kind and not (core.isalpha() and core == small):
+            kind = NUMBER if _NUMBER.fullmatch(core) else NAME if _NAME.fullmatch(core) else 0
+        ends = word.rstrip("\"')")[-1:] in (".", "!", "?")
+        if kind or ends:
+            self.kind[k] = kind + ENDS * ends
         return k
 
+    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self) + len(words) > self.SIZE:
+            self.clear()
+        ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.plain[ids], self.kind[ids]
+
+    def clear(self) -> None:
+        super().clear()
+        self.kind[:] = 0
+
 
 def templates(text: str, known: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """(window hashes, slot values) of a text.
+    """(window hashes, replaced words) of a text.
 
     Numbers, units and names (capitalised words inside a sentence) become typed
     placeholders. A window with more placeholders than words keeps its values,
-    as its template would fit any table. Row k of the slot values has, for each
-    word of window k, the hash of what its placeholder replaced, or 0.
+    as its template would fit any table. The second array has, for each word,
+    its hash if a placeholder replaced it, or 0; window k is of words k and on.
     """
     words = text.split()
-    if len(known) + len(words) > known.SIZE:
-        known.clear()
-    if len(words) > known.SIZE:  # a text too long for the tables: in overlapping parts
-        step = known.SIZE - WIDTH
-        parts = [templates(" ".join(words[at:at + known.SIZE - 1]), known)
-                 for at in range(0, len(words) - WIDTH + 1, step)]
-        return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
-    ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-    plain, count = known.plain[ids], max(0, len(words) - WIDTH + 1)
-    first = np.concatenate([[True], known.ends[ids[:-1]]]) if len(ids) else np.zeros(0, bool)
-    slot = known.slot[first.astype(np.int8), ids]
-    general = shingles.window_hashes(np.where(slot > 0, slot, plain), WIDTH)
-    exact = shingles.window_hashes(plain, WIDTH)
-    windows = np.arange(count)[:, None] + np.arange(WIDTH)
-    filled = (slot > 0)[windows]
-    return (np.where(filled.sum(1) * 2 > WIDTH, exact, general),
-            np.where(filled, plain[windows], 0))
+    parts = [known.look_up(words[at:at + known.SIZE])  # a long text may have more than fit
+             for at in range(0, max(1, len(words)), known.SIZE)]
+    plain, kind = (np.concatenate(p) for p in zip(*parts, strict=True))
+    slot = kind % ENDS
+    opens = np.ones(len(kind), bool)  # a capital says nothing at the start of a sentence
+    opens[1:] = kind[:-1] >= ENDS
+    slot[opens & (slot == NAME)] = 0
+    hashes = shingles.window_hashes(np.where(slot > 0, slot, plain), WIDTH)
+    before = np.concatenate([[0], np.cumsum(slot > 0)])
+    full = (before[WIDTH:] - before[:-WIDTH]) * 2 > WIDTH
+    if full.any():
+        hashes = np.where(full, shingles.window_hashes(plain, WIDTH), hashes)
+    return hashes, np.where(slot > 0, plain, np.uint64(0))
 
 
 def _windows(rows: DataFrame, wanted: np.ndarray | None) -> DataFrame:
@@ -93,7 +102,7 @@ def _windows(rows: DataFrame, wanted: np.ndarray | None) -> DataFrame:
         for batch in batches:
             ids, at, h, slots = [], [], [], []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                found, values = templates(text, known)
+                found, replaced = templates(text, known)
                 bits = found & np.uint64(FILTER_BITS - 1)
                 if shared is None:
                     kept = np.arange(len(found))
@@ -103,7 +112,7 @@ def _windows(rows: DataFrame, wanted: np.ndarray | None) -> DataFrame:
                 ids += [key] * len(kept)
                 at.append(kept)
                 h.append(found[kept].view(np.int64))
-                slots.append(values[kept].view(np.int64))
+                slots.append(replaced[kept[:, None] + np.arange(WIDTH)].view(np.int64))
             flat = np.concatenate(slots).ravel() if slots else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()),
