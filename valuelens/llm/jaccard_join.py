@@ -55,7 +55,10 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
 
     A count for each key comes first, as most keys have one posting. Of keys with
     the same ids only one is kept, so two copies that agree in many bands meet once.
+    Keys are cut to 48 bits: they ship smaller, and the few that then coincide only
+    bring more candidates.
     """
+    postings = postings.select("id", F.shiftrightunsigned("key", 16).alias("key"))
     repeated = postings.groupBy("key").count().filter("count > 1").select("key")
     members = postings.join(repeated, "key").distinct().checkpoint()
     buckets = (members.groupBy("key")
@@ -94,8 +97,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("id", F.xxhash64("band", "key").alias("key")))
     maybe = links_in_groups(shared_buckets(postings), sets, PERCENT, exact=False)
     groups = connected_components(maybe).withColumnRenamed("component", "g").checkpoint()
-    compared = (texts.filter("text is not null")
-                .join(tables.stored(groups.select("id"), "compared"), "id")
+    compared = (tables.thinned(texts.filter("text is not null"), groups)
+                .join(groups.select("id"), "id")
                 .mapInArrow(_sets, "id long, n long, bits binary, items binary"))
     links = links_in_groups(groups, compared, PERCENT, exact=True)
     found = connected_components(links.unionByName(alike)).withColumnRenamed("id", "of")

@@ -99,8 +99,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id",
     wanted = (places.select("key", "id", "paragraph")
               .join(meeting.select(F.col("id").alias("key")).distinct(), "key")
               .groupBy("key").agg(F.min(F.struct("id", "paragraph")).alias("at"))
-              .groupBy("at.id").agg(F.collect_set("at.paragraph").alias("places")))
-    sets = texts.join(tables.stored(wanted, "wanted"), "id").mapInArrow(
+              .groupBy("at.id").agg(F.collect_set("at.paragraph").alias("places")).checkpoint())
+    sets = tables.thinned(texts, wanted).join(wanted, "id").mapInArrow(
         _sign, "id long, n long, bits binary, items binary").dropDuplicates(["id"]).checkpoint()
     # The bitmaps part most paragraphs that met by chance. What they leave is compared exactly.
     maybe = links_in_groups(meeting, sets, PERCENT, exact=False)

@@ -5,6 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Size of the bitmap in `thinned`.
+ID_BITS = 1 << 25
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,9 +28,18 @@ def scratch(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` written to the shared folder and read again. Spark then knows its size, and in a
-    join broadcasts it below its own limit instead of shuffling a larger side."""
-    path = scratch(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def thinned(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """`rows` without most of those whose id is not in `ids`, so that a join ships less.
+
+    The ids' hashes are marked in a bitmap of ID_BITS bits, which is broadcast: 4 MB
+    at most, whatever the number of ids. The more ids there are, the fewer rows go.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)) + 1
+    marks = (ids.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("__bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("__marks")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("__marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10)
+    return (rows.withColumn("__bucket", F.bitmap_bucket_number(place))
+            .join(F.broadcast(marks), "__bucket")
+            .filter(byte.cast("int").bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) > 0)
+            .select(*rows.columns))
