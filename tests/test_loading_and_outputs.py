@@ -196,6 +196,39 @@ def test_appended_rows_read_back(spark, tmp_path):
     assert sorted(map(tuple, loading.table_append(spark, out, store).collect())) == first
 
 
+def test_appends_are_checked_against_rows_of_other_landings(spark, tmp_path):
+    at = dt.datetime(2025, 1, 2, 3, 4, 5)
+
+    def landing(name, models, scores):
+        # Made up: models as (id, batch), scores as (model, suite, batch).
+        tables = {
+            S.MODELS: ([(m, "P", "N", "1", "2024-01-01", 1000, 10.0, b, at) for m, b in models],
+                       S.MODEL_CATALOG_SCHEMA),
+            S.SCORES: ([(m, suite, 50.0, "https://example.test/s", "2024-03-01", b, at)
+                        for m, suite, b in scores], S.SCORE_RUNS_SCHEMA),
+            S.PRICES: ([], S.PRICE_POINTS_SCHEMA)}
+        for table, (rows, schema) in tables.items():
+            spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return str(tmp_path / name)
+
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def accepted(folder):
+        rows = loading.table_append(spark, folder, store).collect()
+        return {(r.table_name, r.batch_id): r.accepted for r in rows}
+
+    first = landing("first", [("a", 1), ("b", 2)], [("a", "MATH", 1), ("z", "MATH", 2)])
+    wanted = {(S.MODELS, 1): True, (S.MODELS, 2): True, (S.SCORES, 1): True, (S.SCORES, 2): False}
+    assert accepted(first) == wanted
+    later = landing("later", [("a", 3), ("z", 4)],
+                    [("b", "GPQA", 3), ("a", "MATH", 4), ("z", "MMLU", 5)])
+    assert accepted(later) == {(S.MODELS, 3): False, (S.MODELS, 4): True, (S.SCORES, 3): True,
+                               (S.SCORES, 4): False, (S.SCORES, 5): True}
+    before = store.current()
+    assert accepted(first) == wanted  # also now that the missing model is stored
+    assert store.current() == before
+
+
 def test_ranks_take_no_longer_with_many_shuffle_partitions(spark):
     from valuelens.operators.ranking import _bucket_count, cut_points
 

@@ -8,13 +8,14 @@ decision is sequential; but it needs only a few facts per portion, which
 Spark computes in one distributed pass each:
 
 - rows in, whether all rows are valid and whether a key repeats inside it;
-- which earlier portions of the same table share a key with it (at most
+- which other portions of the same table share a key with it (at most
   batches x batches pairs);
 - for the scores and prices of a portion, the sets of catalogue batches that
   could supply each model id (one set per distinct pattern, not per row).
 
-The driver walks the batches over these facts only, then the accepted rows
-are written in one job. Nothing the size of a table reaches the driver.
+Rows stored by earlier runs take part in the last two facts. The driver walks
+the batches over these facts only, then the accepted rows are written in one
+job. Nothing the size of a table reaches the driver.
 """
 
 from __future__ import annotations
@@ -61,42 +62,34 @@ def portion_facts(raw: dict[str, DataFrame]) -> list[Portion]:
 
 
 def key_overlaps(df: DataFrame, spec: S.TableSpec) -> dict[int, set[int]]:
-    """For each batch, the earlier batches holding one of its keys.
+    """For each batch, the other batches holding one of its keys.
 
-    Spark reduces the keys to the distinct sets of batches that share a key;
-    only those sets, bounded by the batches and not by the rows, reach the
-    driver, where each set is read in batch order.
+    Spark reduces the keys to the distinct sets of batches that share a key,
+    and those to pairs of batches. Only the pairs reach the driver.
     """
-    shared = (df.groupBy(*spec.key)
-              .agg(F.array_sort(F.collect_set("batch_id")).alias("b"))
-              .where(F.size("b") > 1)
-              .select("b").distinct().collect())
+    pairs = (df.groupBy(*spec.key).agg(F.collect_set("batch_id").alias("b"))
+             .where(F.size("b") > 1).select(F.array_sort("b").alias("b")).distinct()
+             .select("b", F.explode("b").alias("one"))
+             .select("one", F.explode("b").alias("other"))
+             .where("one <> other").distinct().collect())
     out: dict[int, set[int]] = defaultdict(set)
-    for r in shared:
-        batches = [int(x) for x in r["b"]]
-        for i, later in enumerate(batches):
-            out[later].update(batches[:i])
+    for r in pairs:
+        out[int(r["one"])].add(int(r["other"]))
     return out
 
 
 def catalogue_sources(fact: DataFrame, models: DataFrame) -> dict[int, list[tuple[int, ...]]]:
-    """Per fact batch, the distinct sets of catalogue batches (up to that batch) naming each model.
+    """Per fact batch, the distinct sets of catalogue batches naming each of its models.
 
-    An empty set means some model id of the batch is in no catalogue batch
-    up to that point, so the portion can never be accepted.
+    An empty set means that some model id of the batch is in no catalogue batch,
+    so the portion can never be accepted.
     """
-    cat = models.where(F.col("model_id").isNotNull()).select(
-        "model_id", F.col("batch_id").alias("cb")).distinct()
-    needed = fact.select("model_id", "batch_id").distinct()
-    joined = (needed.join(cat, "model_id", "left")
-              .where(F.col("cb").isNull() | (F.col("cb") <= F.col("batch_id")))
-              .groupBy("batch_id", "model_id")
-              .agg(F.array_sort(F.collect_set("cb")).alias("sources")))
-    # Rows whose only catalogue batches are later than the fact batch vanish
-    # in the filter above; bring them back with an empty source set.
-    all_needed = needed.join(joined, ["batch_id", "model_id"], "left").select(
-        "batch_id", F.coalesce("sources", F.array().cast("array<bigint>")).alias("sources"))
-    patterns = all_needed.distinct().collect()
+    cat = (models.where(F.col("model_id").isNotNull()).groupBy("model_id")
+           .agg(F.array_sort(F.collect_set("batch_id")).alias("sources")))
+    patterns = (fact.select("model_id", "batch_id").distinct().join(cat, "model_id", "left")
+                .select("batch_id", F.coalesce("sources", F.array().cast("array<bigint>"))
+                        .alias("sources"))
+                .distinct().collect())
     out: dict[int, list[tuple[int, ...]]] = defaultdict(list)
     for r in patterns:
         out[int(r["batch_id"])].append(tuple(int(x) for x in r["sources"]))
@@ -104,35 +97,52 @@ def catalogue_sources(fact: DataFrame, models: DataFrame) -> dict[int, list[tupl
 
 
 def decide(facts: list[Portion], overlaps: dict[str, dict[int, set[int]]],
-           sources: dict[str, dict[int, list[tuple[int, ...]]]]) -> list[tuple[int, str, int, bool]]:
-    """Walk the batches in order and accept or reject each portion."""
+           sources: dict[str, dict[int, list[tuple[int, ...]]]],
+           known: dict[tuple[str, int], bool]) -> list[tuple[int, str, int, bool]]:
+    """Walk the batches in order and accept or reject each portion.
+
+    `known` has the decisions of earlier runs, which stand.
+    """
     by_key = {(p.batch_id, p.table): p for p in facts}
     stored: dict[str, set[int]] = defaultdict(set)
+    for (table, batch), ok in known.items():
+        if ok:
+            stored[table].add(batch)
     decisions = []
     for batch in sorted({p.batch_id for p in facts}):
         for table in APPEND_ORDER:
             p = by_key.get((batch, table))
             if p is None:
                 continue
-            ok = p.all_valid and not p.repeats_key
-            ok = ok and not (overlaps[table].get(batch, set()) & stored[table])
-            if ok and table != S.MODELS:
-                for pattern in sources[table].get(batch, []):
-                    if not any(b in stored[S.MODELS] for b in pattern):
-                        ok = False
-                        break
+            ok = known.get((table, batch))
+            if ok is None:
+                ok = (p.all_valid and not p.repeats_key
+                      and not overlaps[table].get(batch, set()) & stored[table])
+                if table != S.MODELS:
+                    ok = ok and all(stored[S.MODELS].intersection(pattern)
+                                    for pattern in sources[table].get(batch, []))
             if ok:
                 stored[table].add(batch)
             decisions.append((batch, table, p.rows_in, ok))
     return decisions
 
 
-def plan_appends(raw: dict[str, DataFrame]) -> list[tuple[int, str, int, bool]]:
-    """(batch_id, table_name, rows_in, accepted) for every portion, in apply order."""
-    facts = portion_facts(raw)
-    overlaps = {name: key_overlaps(raw[name], S.SPECS[name]) for name in APPEND_ORDER}
-    sources = {name: catalogue_sources(raw[name], raw[S.MODELS]) for name in (S.PRICES, S.SCORES)}
-    return decide(facts, overlaps, sources)
+def plan_appends(raw: dict[str, DataFrame], known: dict[tuple[str, int], bool],
+                 stored: dict[str, DataFrame]) -> list[tuple[int, str, int, bool]]:
+    """(batch_id, table_name, rows_in, accepted) for every portion, in apply order.
+
+    `stored` has, for tables with any, the keys and batch_id of rows that earlier
+    runs appended; `known` has what those runs decided.
+    """
+    keys = {}
+    for name in APPEND_ORDER:
+        columns = [*S.SPECS[name].key, "batch_id"]
+        keys[name] = raw[name].select(*columns)
+        if name in stored:
+            keys[name] = keys[name].unionByName(stored[name].select(*columns))
+    overlaps = {name: key_overlaps(keys[name], S.SPECS[name]) for name in APPEND_ORDER}
+    sources = {name: catalogue_sources(raw[name], keys[S.MODELS]) for name in (S.PRICES, S.SCORES)}
+    return decide(portion_facts(raw), overlaps, sources, known)
 
 
 def accepted_rows(spark: SparkSession, raw: DataFrame, spec: S.TableSpec,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from valuelens.plans.refresh import read_clean
 from valuelens.sources.landing import landing_fingerprint, read_landings, read_table
 from valuelens.sources.store import TableStore, new_run_id
 
+#: In the commit log, the start of a rejected portion's name.
+REJECTED = "rejected/"
+
 
 def check_not_null(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Missing values per table and required column of the raw landings."""
@@ -79,31 +84,54 @@ def table_reload(spark: SparkSession, landing_dir: str, store: TableStore | None
     return result
 
 
+def _appended(store: TableStore, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """The rows that earlier runs appended, by table, with dates as text like a landing's."""
+    folders: dict[str, dict[str, list[str]]] = {}
+    for portion, path in paths.items():
+        base = path.rsplit("/", 1)[0]  # one run's folder, which holds one folder for each batch
+        folders.setdefault(portion.split("/")[0], {}).setdefault(base, []).append(path)
+    out = {}
+    for name, runs in folders.items():
+        date = S.SPECS[name].date_column
+        parts = [store.spark.read.option("basePath", base).parquet(*found)
+                 .withColumn("batch_id", F.col("batch_id").cast("bigint"))
+                 for base, found in runs.items()]
+        out[name] = reduce(DataFrame.unionByName, parts).withColumn(date, F.col(date).cast("string"))
+    return out
+
+
 def table_append(spark: SparkSession, landing_dir: str, store: TableStore | None = None
                  ) -> DataFrame:
     """Apply load batches in order as validated all-or-nothing appends.
 
     Returns (batch_id, table_name, rows_in, accepted, rows_added). The stored
-    tables hold the accepted portions, one folder per table and batch; the
-    commit log records every applied batch, so a restart skips batches it
-    already applied and never appends one twice.
+    tables hold the accepted portions, one folder per table and batch. New
+    portions are checked against all that is stored, also from other landings.
+    The portions of a run become visible together, and the commit log keeps
+    every decision, so a restart neither appends a batch twice nor changes its mind.
     """
     store = store or TableStore.for_source(spark, landing_dir, "append")
     raw = read_landings(spark, landing_dir)
-    decisions = AP.plan_appends(raw)
-    applied = store.current()
+    accepted, known = {}, {}
+    for entry, (path, _, _) in store.current().items():
+        table, batch = entry.removeprefix(REJECTED).split("/batch=")
+        known[table, int(batch)] = not entry.startswith(REJECTED)
+        if known[table, int(batch)]:
+            accepted[entry] = path
+    decisions = AP.plan_appends(raw, known, _appended(store, accepted))
+    run_id, paths = new_run_id(), {}
     for name in AP.APPEND_ORDER:
-        spec = S.SPECS[name]
-        batches = [b for b, t, _, ok in decisions if ok and t == name
-                   and f"{name}/batch={b}" not in applied]
-        if not batches:
-            continue
-        run_id = new_run_id()
-        rows = AP.accepted_rows(spark, raw[name], spec, batches)
-        # Rebalancing keeps a batch's rows together, but splits a large batch over tasks.
-        path = store.stage(name, rows.hint("rebalance", "batch_id"), run_id,
-                           partition_by="batch_id")
-        store.commit(run_id, {f"{name}/batch={b}": f"{path}/batch_id={b}" for b in batches})
+        new = {b: ok for b, t, _, ok in decisions if t == name and (name, b) not in known}
+        paths |= {f"{REJECTED}{name}/batch={b}": "" for b, ok in new.items() if not ok}
+        batches = [b for b, ok in new.items() if ok]
+        if batches:
+            rows = AP.accepted_rows(spark, raw[name], S.SPECS[name], batches)
+            # Rebalancing keeps a batch's rows together, but splits a large batch over tasks.
+            path = store.stage(name, rows.hint("rebalance", "batch_id"), run_id,
+                               partition_by="batch_id")
+            paths |= {f"{name}/batch={b}": f"{path}/batch_id={b}" for b in batches}
+    if paths:
+        store.commit(run_id, paths)
     return spark.createDataFrame(
         [(b, t, n, ok, n if ok else 0) for b, t, n, ok in decisions],
         "batch_id bigint, table_name string, rows_in bigint, accepted boolean, rows_added bigint")
