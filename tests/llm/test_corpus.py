@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from valuelens.llm import (components, decontamination, jaccard_join, license_scan, mixing,
-                           paragraph_dedup, quality, sharding, token_counts, toxicity, warc)
+                           paragraph_dedup, quality, sharding, tables, token_counts, toxicity, warc)
 
 VOCABULARY = [a + b for a in "bcdfglmnprst" for b in ("a", "ero", "in", "olu", "ust", "é")]
 # The result's names, to see that extra columns of the same name do no harm.
@@ -87,6 +87,13 @@ def test_hot_groups_in_several_blocks(spark, monkeypatch):
         100 + k: 100 + k for k in range(9)}
 
 
+def test_thinned_rows_keep_all_wanted_ids(spark):
+    left = tables.thinned(spark.range(3000), spark.range(0, 3000, 10))
+    ids = {r.id for r in left.collect()}
+    assert ids >= set(range(0, 3000, 10)) and len(ids) < 330
+    assert tables.thinned(spark.range(30), spark.range(0)).count() == 0
+
+
 def test_one_of_each_group_stays(docs):
     left = jaccard_join.one_of_each(docs)
     assert left.columns == docs.columns
