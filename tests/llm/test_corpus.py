@@ -205,6 +205,18 @@ def test_shards_fit_and_only_large_ones_split(spark):
     assert {r.shard for r in sharding.assign(docs).collect()} == {"s"}
 
 
+def test_shards_keep_the_order_of_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_BYTES", 200)
+    docs = spark.createDataFrame([(k, "x" * 40, "ab"[k % 3 == 0]) for k in range(300)],
+                                 "doc_id long, text string, source string")
+    order = [r.doc_id for r in mixing.mixed(docs).collect()]
+    shards = {}
+    for r in sharding.sharded(mixing.mixed(docs), 3000).collect():
+        shards.setdefault(r.shard, []).append(r.doc_id)
+    assert len(shards) > 3 and sum(map(len, shards.values())) == 300
+    assert all(ids == sorted(ids, key=order.index) for ids in shards.values())
+
+
 def test_licence_notices(docs):
     rows = {r.id: r for r in license_scan.scan(docs.select(F.col("doc_id").alias("id"), "text"))
             .collect()}

@@ -105,8 +105,12 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return place(docs).drop("text")
 
 
+def slotted(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """(slot, doc_id, row) for each row of `docs`: the order of the mix is by slot and doc_id."""
+    own = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    return place(own, weights).select("slot", "doc_id", "row")
+
+
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All rows of `docs`, sorted into the order of the mix."""
-    own = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
-    ordered = place(own, weights).select("slot", "doc_id", "row").orderBy("slot", "doc_id")
-    return ordered.select("row.*")
+    return slotted(docs, weights).orderBy("slot", "doc_id").select("row.*")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import tables
+from valuelens.llm import mixing, tables
 
 #: Most bytes of text in a shard.
 SHARD_BYTES = 1 << 26
@@ -74,11 +74,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """The rows of `docs` with their shard, each shard's rows together.
+    """The rows of `docs` with their shard, each shard's rows together in the order of the mix.
 
     An own column `shard` is replaced.
     """
     shards = assign(docs, limit).select(F.col("doc_id").alias("__sharded"), "shard").distinct()
-    own = docs.drop("shard")
-    return (own.join(shards, own["doc_id"].eqNullSafe(shards["__sharded"])).drop("__sharded")
-            .repartition("shard").sortWithinPartitions("shard"))
+    # The slots depend on the rows alone, so they are those of the whole corpus's mix.
+    own = mixing.slotted(docs.drop("shard"))
+    return (own.join(shards, own["doc_id"].eqNullSafe(shards["__sharded"]))
+            .repartition("shard").sortWithinPartitions("shard", "slot", "doc_id")
+            .select("row.*", "shard"))
