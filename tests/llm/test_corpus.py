@@ -187,6 +187,17 @@ def test_each_prefix_of_the_schedule_keeps_the_weights():
     assert done == slots
 
 
+def test_targets_hold_among_many_sources(spark, monkeypatch):
+    assert mixing.slots_of_weights({"a": 0.5} | {str(k): 0.5 / 999 for k in range(999)})["a"] == 5000
+    monkeypatch.setattr(mixing, "BLOCK_BYTES", 10)
+    rows = [(k, "x" * 10, "a" if k < 2400 else str(k % 1200)) for k in range(4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"a": 0.5} | {str(k): 0.5 / 1200 for k in range(1200)}
+    order = [r.source == "a" for r in mixing.mixed(docs, weights).collect()]
+    assert len(order) == 4800
+    assert all(0.4 < np.mean(order[at:at + 800]) < 0.6 for at in range(0, 4000, 800))
+
+
 def test_mixing_keeps_all_rows(docs, spark):
     assert sorted(map(str, mixing.mixed(docs).collect())) == sorted(map(str, docs.collect()))
     assert mixing.mixed(docs.limit(0)).count() == 0

@@ -11,22 +11,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.llm import tables
+from valuelens.operators.lookup import join_lookup
 
 #: Bytes of text in a block, on average. A source's texts are dealt to blocks by hash.
 BLOCK_BYTES = 1 << 18
-#: Weights are rounded to multiples of one slot in this many, at least one slot each.
-PERIOD = 1000
+#: Slots in a period of the schedule. Large sources have a whole number of them.
+PERIOD = 10_000
+#: Sources of this share or more are large: 1 / LARGE of them at most.
+LARGE = 0.01
 #: Without given weights a source weighs its size to this power, which lifts small ones.
 SMOOTHING = 0.5
 
 
 def slots_of_weights(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots of a period for each source, by largest remainder."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {k: spare * w / total for k, w in weights.items()}
-    slots = {k: 1 + math.floor(x) for k, x in exact.items()}
+    """Whole slots of a period for each source, by largest remainder.
+
+    Only sources that would get no slot are lifted to one. With many sources the
+    period grows, so that the others keep their weights.
+    """
+    period = max(period, 10 * len(weights))
+    lifted, rest = set(), dict(weights)
+    while True:
+        total, spare = sum(rest.values()), period - len(lifted)
+        low = {k for k, w in rest.items() if spare * w < total} if total else set(rest)
+        if not low or low == set(rest):
+            break
+        lifted |= low
+        rest = {k: w for k, w in rest.items() if k not in low}
+    exact = {k: spare * w / total if total else spare / len(rest) for k, w in rest.items()}
+    slots = dict.fromkeys(lifted, 1) | {k: math.floor(x) for k, x in exact.items()}
     left = period - sum(slots.values())
     for k in sorted(exact, key=lambda k: (math.floor(exact[k]) - exact[k], k))[:left]:
         slots[k] += 1
@@ -63,39 +76,74 @@ def _name(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("null"))
 
 
+def _shares(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
+    """Add to `sizes` (lane, bytes), with a row for each source, its share of the mix."""
+    if weights is None:
+        weight = F.pow(F.col("bytes"), F.lit(SMOOTHING))
+    else:
+        top = max(weights.values(), default=0) or 1
+        given = sizes.sparkSession.range(1).select(F.explode(F.from_json(
+            F.lit(json.dumps({f"={k}": w / top for k, w in weights.items()})),
+            "map<string, double>")).alias("lane", "weight"))
+        sizes = sizes.join(F.broadcast(given), "lane", "left")
+        weight = F.coalesce("weight", F.lit(0.0))
+    # Decimals, as a sum of doubles would depend on the order of the rows.
+    weighed = sizes.withColumn("weight", weight.cast("decimal(38, 12)"))
+    total, without = weighed.agg(F.sum("weight"), F.count_if(F.col("weight") == 0)).first()
+    total, least = (float(total), 1 / PERIOD) if total else (1.0, 1.0)
+    some = least if without else 0.0
+    share = F.when(F.col("weight") == 0, F.lit(some / max(1, without))).otherwise(
+        F.col("weight").cast("double") / F.lit(total) * F.lit(1 - some))
+    return weighed.select("lane", "bytes", share.alias("share"))
+
+
 def place(rows: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Add block and slot to rows with doc_id, source and text.
 
     The slots' order is the mix. A source that runs out leaves its slots empty,
     and the others keep their proportions to each other; nothing is repeated or
-    dropped. A source that `weights` lacks gets the least weight. Null and
+    dropped. Sources that `weights` lacks share one slot of a period. Null and
     empty texts count one byte. Rows with the same id share a block.
+
+    Large sources are scheduled one by one. All others, however many, share the
+    slots that are left: a block goes to the one nearest to the time that its
+    source's exact weight gives it, so several blocks may have the same slot.
     """
     name, size = tables.free_name(rows, "mix_source"), F.greatest(
         F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(1)).cast("long")
     named = rows.withColumn(name, _name(F.col("source")))
-    # One row for each source: its name, like its weight, is part of the settings.
-    sizes = dict(named.groupBy(name).agg(F.sum(size)).collect())
-    if weights is None:
-        shares = {k: n ** SMOOTHING for k, n in sizes.items()}
-    else:
-        shares = {k: weights.get(k[1:], 0.0) for k in sizes}
-        if not any(shares.values()):
-            shares = dict.fromkeys(sizes, 1.0)
-    slots = slots_of_weights(shares) if sizes else {}
-    period = sum(slots.values())
-    turns = [{name: s, "turn": j, "at": at, "turns": slots[s],
-              "blocks": math.ceil(sizes[s] / BLOCK_BYTES)} for s, j, at in schedule(slots)]
-    plan = rows.sparkSession.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(turns)),
-        f"array<struct<`{name}`: string, turn: int, at: int, turns: int, blocks: bigint>>")))
-    counts = plan.select(name, "turns", "blocks").distinct()
-    # The plan has PERIOD rows, or one for each source if there are more.
-    numbered = named.join(F.broadcast(counts), name).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    timed = numbered.withColumn("turn", (F.col("block") % F.col("turns")).cast("int")).join(
-        F.broadcast(plan.select(name, "turn", "at")), [name, "turn"])
-    slot = F.floor(F.col("block") / F.col("turns")) * F.lit(period) + F.col("at")
+    sizes = named.groupBy(F.col(name).alias("lane")).agg(F.sum(size).alias("bytes"))
+    sources = _shares(sizes.checkpoint(), weights).checkpoint()
+    large = dict(sources.filter(F.col("share") >= LARGE).select("lane", "share").collect())
+    small = sources.filter(F.col("share") < LARGE).agg(F.sum(F.col("share").cast(
+        "decimal(38, 18)"))).first()[0]
+    # The small sources' common lane has no name, which no source can have.
+    slots = slots_of_weights(large | ({} if small is None else {"": float(small)}))
+    period, turns = sum(slots.values()), {k: [] for k in slots}
+    for source, _, at in schedule(slots):
+        turns[source].append(at)
+    plan = rows.sparkSession.range(1).select(F.explode(F.from_json(
+        F.lit(json.dumps(turns)), "map<string, array<int>>")).alias("lane", "slots"))
+    lanes = sources.withColumn("own", F.col("lane")).withColumn(
+        "lane", F.when(F.col("share") >= LARGE, F.col("lane")).otherwise("")).join(
+        F.broadcast(plan.select("lane", F.size("slots").alias("turns"))), "lane")
+    # Small sources start at different times, or their first blocks would all meet.
+    start = F.pmod(F.xxhash64("own"), F.lit(1 << 20)) / (1 << 20)
+    known = lanes.select(
+        F.col("own").alias(name), F.struct(
+            "lane", "turns", "share", start.alias("start"),
+            F.ceil(F.col("bytes") / BLOCK_BYTES).alias("blocks")).alias("__mix"))
+    numbered = join_lookup(named, known, name).withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("__mix.blocks")))
+    time = (F.col("block") + F.col("__mix.start")) / F.col("__mix.share")
+    turn = F.when(F.col("__mix.lane") == "", F.floor(time * F.col("__mix.turns") / period)) \
+        .otherwise(F.col("block"))
+    timed = (numbered.withColumn("__turn", turn).withColumn("__lane", F.col("__mix.lane"))
+             .withColumn("__of", F.pmod("__turn", "__mix.turns").cast("int"))
+             .join(F.broadcast(plan.select(F.col("lane").alias("__lane"),
+                                           F.posexplode("slots").alias("__of", "__at"))),
+                   ["__lane", "__of"]))
+    slot = F.floor(F.col("__turn") / F.col("__mix.turns")) * F.lit(period) + F.col("__at")
     return timed.select(*rows.columns, "block", slot.cast("long").alias("slot"))
 
 
