@@ -176,6 +176,16 @@ def test_quotes_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in left} == {None, 3, 4, 5, 6, 7}
 
 
+def test_short_quotes_of_long_items(spark):
+    item = prose(1, 300).split()
+    docs = [(1, f"{prose(2, 40)} {' '.join(item[100:113])} {prose(3, 40)}"),
+            (2, f"{prose(4, 40)} {' '.join(item[100:112])} {prose(5, 40)}")]
+    found = decontamination.quoted_items(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert [r.id for r in found.collect()] == [1]
+
+
 def test_each_prefix_of_the_schedule_keeps_the_weights():
     slots = mixing.slots_of_weights({"a": 0.61, "b": 0.3, "c": 0.085, "d": 0.005}, 200)
     order = mixing.schedule(slots)

@@ -17,6 +17,8 @@ from valuelens.llm import shingles, tables
 WIDTH = 6
 #: Share of an item's windows that a text must hold to count as quoting it.
 SHARE = 0.5
+#: So many consecutive words of an item also count as a quote, however long the item is.
+RUN = 13
 #: Bits of the filter that keeps a text's other windows out of the join.
 FILTER_BITS = 1 << 23
 #: Units of measure, which stand for one another in a template.
@@ -145,7 +147,8 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Windows of WIDTH template words are joined by hash. At each alignment of a
     text with an item, one value of the item must always be replaced by the same
     value in the text, otherwise the alignment is dropped. The share is that of
-    the item's windows found in the text, and is SHARE at least.
+    the item's windows found in the text. It is SHARE at least, or the text holds
+    RUN consecutive words of the item at one alignment.
 
     Null texts and items, and items of fewer than WIDTH words, match nothing.
     Texts with a null id are left out. Repeated rows count once. Other columns
@@ -159,14 +162,17 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     replaced = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     aligned = (_windows(texts, _filter_of(items)).join(items_side, "h")
                .groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-               .agg(F.collect_set("item_at").alias("found"),
+               .agg(F.array_sort(F.collect_set("item_at")).alias("found"),
                     F.array_distinct(F.flatten(F.collect_set(replaced))).alias("pairs")))
     steady = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
     whole = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("windows"))
-    return (aligned.filter(steady).groupBy("id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
+    ahead = RUN - WIDTH  # from the first to the last window of a run
+    runs = F.filter("found", lambda at, k: F.get("found", k + ahead) == at + ahead)
+    return (aligned.filter(steady).withColumn("run", F.size(runs) > 0).groupBy("id", "item_id")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"),
+                 F.max("run").alias("run"))
             .join(whole, "item_id").withColumn("share", F.col("found") / F.col("windows"))
-            .filter(F.col("share") >= SHARE).select("id", "item_id", "share"))
+            .filter((F.col("share") >= SHARE) | F.col("run")).select("id", "item_id", "share"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
