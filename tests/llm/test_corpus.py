@@ -186,6 +186,15 @@ def test_short_quotes_of_long_items(spark):
     assert [r.id for r in found.collect()] == [1]
 
 
+def test_quotes_with_one_inconsistent_value(spark):
+    item = f"so {prose(1, 8)} 25 {prose(2, 30)} 25 {prose(3, 8)}"
+    copy = item.replace("25", "31", 1)
+    found = decontamination.quoted_items(
+        spark.createDataFrame([(1, copy)], "doc_id long, text string"),
+        spark.createDataFrame([(0, item)], "item_id long, text string")).collect()
+    assert [(r.id, r.share) for r in found] == [(1, 38 / 44)]
+
+
 def test_each_prefix_of_the_schedule_keeps_the_weights():
     slots = mixing.slots_of_weights({"a": 0.61, "b": 0.3, "c": 0.085, "d": 0.005}, 200)
     order = mixing.schedule(slots)

@@ -146,9 +146,9 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Windows of WIDTH template words are joined by hash. At each alignment of a
     text with an item, one value of the item must always be replaced by the same
-    value in the text, otherwise the alignment is dropped. The share is that of
-    the item's windows found in the text. It is SHARE at least, or the text holds
-    RUN consecutive words of the item at one alignment.
+    value in the text, otherwise only windows with unchanged values count. The
+    share is that of the item's windows found in the text. It is SHARE at least,
+    or the text holds RUN consecutive words of the item at one alignment.
 
     Null texts and items, and items of fewer than WIDTH words, match nothing.
     Texts with a null id are left out. Repeated rows count once. Other columns
@@ -159,16 +159,21 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items_side = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "h",
                               F.col("slots").alias("item_slots")).distinct()
-    replaced = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
+    # A window that keeps its values may hold a word that only one side takes for a name.
+    replaced = F.filter(F.arrays_zip("item_slots", "slots"),
+                        lambda p: (p["item_slots"] != 0) & (p["slots"] != 0))
+    same = F.forall(replaced, lambda p: p["item_slots"] == p["slots"])
     aligned = (_windows(texts, _filter_of(items)).join(items_side, "h")
                .groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-               .agg(F.array_sort(F.collect_set("item_at")).alias("found"),
+               .agg(F.array_sort(F.collect_set("item_at")).alias("all"),
+                    F.array_sort(F.collect_set(F.when(same, F.col("item_at")))).alias("same"),
                     F.array_distinct(F.flatten(F.collect_set(replaced))).alias("pairs")))
     steady = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
     whole = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("windows"))
     ahead = RUN - WIDTH  # from the first to the last window of a run
     runs = F.filter("found", lambda at, k: F.get("found", k + ahead) == at + ahead)
-    return (aligned.filter(steady).withColumn("run", F.size(runs) > 0).groupBy("id", "item_id")
+    return (aligned.withColumn("found", F.when(steady, F.col("all")).otherwise(F.col("same")))
+            .withColumn("run", F.size(runs) > 0).groupBy("id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"),
                  F.max("run").alias("run"))
             .join(whole, "item_id").withColumn("share", F.col("found") / F.col("windows"))
