@@ -262,6 +262,19 @@ def test_repeated_paragraphs(docs):
         (1, 0, False), (2, 0, True), (3, 0, True), (4, 0, True), (11, 1, True)}
 
 
+def test_repeated_passages_across_lines_and_inside_them(spark):
+    passage = prose(1, 50).split()
+    wrapped = lambda n: "\n".join(" ".join(passage[k:k + n]) for k in range(0, 50, n))
+    rows = [(1, f"{prose(2, 9)}\n{wrapped(12)}"), (2, f"{wrapped(7)}\n{prose(3, 9)}"),
+            (3, f"{prose(4, 200)} {' '.join(passage)} {prose(5, 200)}"), (4, prose(6, 300))]
+    found = paragraph_dedup.repeated_paragraphs(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.id, r.removed) for r in found} == {(1, False), (2, True), (3, True)}
+    texts = {k: t.split() for k, t in rows}
+    assert all(" ".join(texts[r.id][r.first_word:r.first_word + r.words]) in " ".join(passage)
+               for r in found)
+
+
 def test_archives_round_trip_with_segments(spark, tmp_path):
     marker = "x" * 90 + warc.VERSION + "\r\n\r\nbody é"
     pages = [(1, "http://a.example/", "é" * 700), (2, None, "é" * 700), (3, "http://b.example/\r\nx", marker),

@@ -1,8 +1,9 @@
-"""Passages that repeat across documents, found paragraph by paragraph."""
+"""Passages that repeat across documents, as whole paragraphs or anywhere in the text."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ PERCENT = 80
 BANDS, ROWS = shingles.tune_bands(PERCENT / 100, 1e-5, 20)
 #: Paragraphs that a task remembers, to sign copies once.
 REMEMBERED = 200_000
+#: Words in a piece of running text. Pieces start at most CHOICE words apart, so
+#: they leave no gap, and a common passage of PIECE + CHOICE - 1 words has a common piece.
+PIECE, CHOICE = 26, 25
 
 
 def _paragraphs(text: bytes) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -74,15 +78,70 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n", "bits", "items"])
 
 
+def _pieces(text: bytes) -> Iterator[tuple[int, int, int]]:
+    """(line number, first word, key) for pieces of the text, chosen by their hash alone.
+
+    Of each CHOICE consecutive pieces the one with the least hash is taken, so
+    neither line breaks nor the surrounding text matter.
+    """
+    lines = [line.split() for line in text.lower().split(b"\n")]
+    ends = np.cumsum([len(line) for line in lines])
+    if ends[-1] < PIECE:
+        return
+    words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, ends[-1])
+    keys = shingles.window_hashes(words, PIECE)
+    windows = np.lib.stride_tricks.sliding_window_view(keys, min(CHOICE, len(keys)))
+    starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    last = {}
+    for line, at, key in zip(np.searchsorted(ends, starts, "right").tolist(), starts.tolist(),
+                             keys[starts].view(np.int64).tolist(), strict=True):
+        # A piece that overlaps itself, as in a row of equal words, is no copy.
+        if at - last.get(key, -PIECE) >= PIECE:
+            yield line, at, key
+        last[key] = at
+
+
+def _list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(doc, *piece) for doc, text in zip(batch["id"].to_pylist(),
+                                                   batch["text"].to_pylist(), strict=True)
+                for piece in _pieces(text)]
+        columns = zip(*rows, strict=True) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                         ["id", "paragraph", "first_word", "key"])
+
+
+def _repeated_pieces(texts: DataFrame, removed: DataFrame) -> DataFrame:
+    """Pieces with a copy, outside the paragraphs (id, paragraph) already removed."""
+    pieces = texts.mapInArrow(
+        _list_pieces, "id long, paragraph long, first_word long, key long").checkpoint()
+    repeated = pieces.groupBy("key").count().filter("count > 1").select("key")
+    left = (pieces.join(repeated, "key")
+            .join(removed.distinct(), ["id", "paragraph"], "left_anti").checkpoint())
+    sizes = left.groupBy("key").agg(F.count("*").alias("copies"),
+                                    F.min(F.struct("id", "first_word")).alias("kept"))
+    return (left.join(sizes.filter("copies > 1"), "key")
+            .select("id", "paragraph", F.lit(PIECE).cast("long").alias("words"),
+                    F.col("key").alias("cluster"),
+                    (F.struct("id", "first_word") != F.col("kept")).alias("removed"), "first_word"))
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """(id, paragraph, words, cluster, removed) for each paragraph that has a copy.
+    """(id, paragraph, words, cluster, removed, first_word) for each passage that has a copy.
 
     Paragraphs are lines of MIN_WORDS words or more, numbered from 0. Equal ones
     are folded first. Different ones that agree in a band of min-hashes are
     compared exactly, and linked paragraphs form a cluster. In each cluster the
     one with the least (id, paragraph) stays, and the others are marked removed.
 
+    What these leave is compared without regard to lines, in pieces of PIECE
+    words. Any 50 words that two texts share have a common piece. Equal pieces
+    form a cluster, and the one with the least (id, first_word) stays. Their
+    paragraph is the line of their first word, whose place in the text is
+    first_word; it is null for whole paragraphs. Overlapping pieces cover a
+    passage but for 24 words at most at each end.
+
     Texts that are null or have a null id have no paragraphs. A repeated row
     repeats its paragraphs, of which one row stays. Other columns are not read.
     """
@@ -111,12 +170,15 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id",
                .withColumn("cluster", F.coalesce("component", "key")).drop("component", "key"))
     sizes = grouped.groupBy("cluster").agg(F.count("*").alias("copies"),
                                            F.min(F.struct("id", "paragraph")).alias("kept"))
-    return (grouped.join(sizes.filter("copies > 1"), "cluster")
-            .select("id", "paragraph", "words", "cluster",
-                    (F.struct("id", "paragraph") != F.col("kept")).alias("removed")))
+    whole = (grouped.join(sizes.filter("copies > 1"), "cluster")
+             .select("id", "paragraph", "words", "cluster",
+                     (F.struct("id", "paragraph") != F.col("kept")).alias("removed"),
+                     F.lit(None).cast("long").alias("first_word")).checkpoint())
+    return whole.unionByName(
+        _repeated_pieces(texts, whole.filter("removed").select("id", "paragraph")))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that repeat across or within documents, with the copies to remove."""
+    """Passages that repeat across or within documents, with the copies to remove."""
     return repeated_paragraphs(tables.read(spark, folder, "documents")).withColumnRenamed(
         "id", "doc_id")
