@@ -256,6 +256,18 @@ def test_licence_notices(docs):
     assert (rows[7].n_words, rows[7].n_base, rows[7].first_word, rows[7].labels) == (0, 0, None, "")
 
 
+def test_a_key_phrase_alone_is_no_notice(spark):
+    template, phrase = license_scan.TEMPLATES["bsd"]
+    others = template.removeprefix(phrase).replace(" are ", " ")
+    # All words after the phrase are equally rare, and one of them stands far from it.
+    rows = [(1, template), (2, f"{phrase} {prose(1, 30)} are"), (3, others),
+            (4, " ".join(reversed(phrase.split()))), *((k, prose(k, 30)) for k in range(5, 9))]
+    found = {r.id: r for r in license_scan.scan(
+        spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert (found[1].labels, found[2].labels) == ("bsd", "")
+    assert found[1].score > 0.99 and 0 < found[2].score < license_scan.MIN_SCORE
+
+
 def test_repeated_paragraphs(docs):
     found = paragraph_dedup.repeated_paragraphs(docs.filter("doc_id <> 12")).collect()
     assert {(r.id, r.paragraph, r.removed) for r in found} == {

@@ -84,6 +84,11 @@ def word_weights(texts: DataFrame) -> dict[str, float]:
     return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
 
 
+def _rarest(template: str, weights: dict[str, float]) -> list[str]:
+    """The template's words that are looked up."""
+    return sorted(set(template.split()), key=lambda w: (-weights[w], w))[:LOOKED_UP]
+
+
 def _template_score(name: str, weights: dict[str, float]) -> Column:
     """Highest share of the template's weight that stands at one alignment in `words`.
 
@@ -93,7 +98,8 @@ def _template_score(name: str, weights: dict[str, float]) -> Column:
     template, phrase = TEMPLATES[name]
     words = template.split()
     total = sum(weights[w] for w in words) or 1.0
-    rare = sorted(range(len(words)), key=lambda k: (-weights[words[k]], k))[:LOOKED_UP]
+    looked_up = _rarest(template, weights)
+    rare = [k for k, w in enumerate(words) if w in looked_up]
 
     def alignments(k: int) -> Column:
         return F.transform(F.filter("rare", lambda r: r["w"] == words[k]), lambda r: r["i"] - k)
@@ -103,7 +109,7 @@ def _template_score(name: str, weights: dict[str, float]) -> Column:
                                 F.lit(weights[w] / total)).otherwise(0.0)
                          for k, w in enumerate(words)), F.lit(0.0))
     best = F.array_max(F.transform(starts, fit))
-    return F.when(F.size(_places(phrase)) > 0, F.least(F.lit(1.0), best))
+    return F.when(F.size(_places(phrase)) > 0, F.least(F.lit(1.0), F.coalesce(best, F.lit(0.0))))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -123,8 +129,7 @@ def scan(docs: DataFrame) -> DataFrame:
                          .otherwise(F.size("words")).cast("long").alias("n_words"))
     weights = word_weights(split)
     # Only texts with one of the looked-up words need their positions.
-    wanted = sorted({w for t, _ in TEMPLATES.values()
-                     for w in sorted(set(t.split()), key=lambda w: (-weights[w], w))[:LOOKED_UP]})
+    wanted = sorted({w for t, _ in TEMPLATES.values() for w in _rarest(t, weights)})
     named = sorted({w for p in PHRASES for w in p.split()[-1:]})
     looked = F.arrays_overlap("words", F.array(*map(F.lit, sorted({*wanted, *named}))))
     placed = sized.withColumn("rare", F.when(looked, F.filter(
