@@ -8,6 +8,7 @@ the threshold, for one full cycle. So all lengths are counted in the same scans.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -47,21 +48,24 @@ def _pieces(text: bytes) -> list[list[bytes]]:
     return [piece.split() for piece in text.lower().translate(_ENDS).split(b"\n")]
 
 
+def _codes(lang: str, text: bytes, seeds: dict[str, int]) -> tuple[list[list[bytes]], np.ndarray]:
+    """A text's pieces, and a 64-bit number for each word of the language with a 0 after each piece."""
+    if lang not in seeds:
+        seeds[lang] = xxh3_64_intdigest(lang.encode())
+    pieces = [p for p in _pieces(text) if p]
+    keys = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(pieces)), np.uint64)
+    keys = np.maximum(shingles.mix(keys * _STEP + np.uint64(seeds[lang])), 1)
+    return pieces, np.insert(keys, np.cumsum([len(p) for p in pieces], dtype=np.int64), 0)
+
+
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One 64-bit number for each word of a language, and a 0 after each piece."""
     seeds = {}
     for batch in batches:
-        langs = batch["lang"].to_pylist()
-        words, counts = [], []
-        for lang, text in zip(langs, batch["text"].to_pylist(), strict=True):
-            seed = seeds.setdefault(lang, xxh3_64_intdigest(lang.encode()))
-            pieces = [p for p in _pieces(text) if p]
-            counts.append(sum(map(len, pieces)))
-            keys = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(pieces)), np.uint64,
-                               counts[-1])
-            ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
-            keys = shingles.mix(keys * _STEP + np.uint64(seed))
-            words.append(np.insert(np.maximum(keys, 1), ends, 0).tobytes())
+        counts, words = [], []
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            pieces, codes = _codes(lang, text, seeds)
+            counts.append(len(codes) - len(pieces))
+            words.append(codes.tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch["shard"], batch["lang"], pa.array(counts, pa.int64()),
              pa.array(words, pa.binary())], ["shard", "lang", "n", "words"])
@@ -162,7 +166,7 @@ def reached_slots(encoded: DataFrame, slots: int) -> np.ndarray:
         counted = (encoded.filter(F.col("shard") == turn % SHARDS).select("words")
                    .mapInArrow(_count_turn(shared, turn), "chunk int, slots binary, counts binary")
                    .groupBy("chunk").applyInArrow(_sum_chunk, "chunk int, counts binary"))
-        for row in counted.toLocalIterator():
+        for row in counted.collect():  # a byte for each slot
             part = slice(row.chunk * CHUNK, (row.chunk + 1) * CHUNK)
             total[part] = np.minimum(total[part] + np.frombuffer(row.counts, np.uint8), THRESHOLD)
         new = (total >= THRESHOLD) & (reached == NEVER)
@@ -174,51 +178,72 @@ def reached_slots(encoded: DataFrame, slots: int) -> np.ndarray:
 
 
 def _count_phrases(reached):
-    """A map over texts: (lang, phrase, words, a) of the phrases whose slot has reached it."""
+    """A map over texts: how often the phrases stand in them whose slot has reached it.
+
+    They come in bundles, one for each chunk of slots.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {}
+        known, seeds, held, size = {}, {}, [], 0
         for batch in batches:
-            codes = [np.frombuffer(t.as_buffer(), np.uint64)
-                     for t in next(_encoded(iter([batch])))["words"]]
-            ends = np.cumsum([len(c) for c in codes])
-            firsts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + 1, PART))) \
-                if len(codes) else []
-            for first, last in zip(firsts, [*firsts[1:], len(codes)], strict=False):
-                if first < last:
-                    _add_phrases(known, reached.value, codes[first:last],
-                                 batch.slice(first, last - first))
-                if len(known) > HELD:
-                    yield _as_batch(known)
-                    known.clear()
-        yield _as_batch(known)
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                held.append((lang, *_codes(lang, text, seeds)))
+                size += len(held[-1][2])
+                if size >= PART:
+                    _add_phrases(known, reached.value, held)
+                    held, size = [], 0
+                    if len(known) > HELD:
+                        yield _bundles(known, len(reached.value))
+                        known.clear()
+        if held:
+            _add_phrases(known, reached.value, held)
+        yield _bundles(known, len(reached.value))
     return run
 
 
-def _add_phrases(known: dict, reached: np.ndarray, codes: list[np.ndarray],
-                 texts: pa.RecordBatch) -> None:
-    """Add the texts' phrases to [lang, phrase, words, a] by key. Only new ones are spelt out."""
-    starts = np.cumsum([0, *map(len, codes[:-1])])
+def _add_phrases(known: dict, reached: np.ndarray, texts: list[tuple]) -> None:
+    """Add the texts' phrases to [lang, phrase, n] by key. Only new ones are spelt out."""
+    starts = np.cumsum([0, *(len(codes) for _, _, codes in texts)])
     spoken = {}
-    for length, keys, places in _phrases(np.concatenate(codes), reached, None):
+    words = np.concatenate([codes for _, _, codes in texts])
+    for length, keys, places in _phrases(words, reached, None):
         keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
         for key, at, n in zip(keys.tolist(), places[first].tolist(), counts.tolist(), strict=True):
-            entry = known.get((length, key))
+            entry = known.get(key)
             if entry is None:
                 k = int(np.searchsorted(starts, at, "right")) - 1
                 if k not in spoken:  # the words and piece ends, as in the codes
-                    spoken[k] = [w for p in _pieces(texts["text"][k].as_py()) if p for w in (*p, b"")]
+                    spoken[k] = [w for p in texts[k][1] for w in (*p, b"")]
                 at -= int(starts[k])
-                entry = known[length, key] = [texts["lang"][k].as_py(),
-                                              b" ".join(spoken[k][at:at + length]), length, 0]
-            entry[3] += n
+                entry = known[key] = [texts[k][0], b" ".join(spoken[k][at:at + length]), 0]
+            entry[2] += n
+
+
+def _bundles(known: dict, slots: int) -> pa.RecordBatch:
+    chunks = (np.fromiter(known, np.uint64, len(known)) & np.uint64(slots - 1)) // np.uint64(CHUNK)
+    order = np.argsort(chunks, kind="stable")
+    chunks, starts = np.unique(chunks[order], return_index=True)
+    entries = list(known.values())
+    columns = [[entries[k][c] for k in order] for c in range(3)]
+    starts = pa.array([*starts, len(order)], pa.int32())
+    bundle = lambda values: pa.ListArray.from_arrays(starts, values)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(chunks.astype(np.int32)), bundle(pa.array(columns[0], pa.string())),
+         bundle(pa.array(columns[1], pa.binary()).cast(pa.string())),
+         bundle(pa.array(columns[2], pa.int64()))], ["chunk", "langs", "phrases", "counts"])
 
 
-def _as_batch(known: dict) -> pa.RecordBatch:
-    columns = zip(*known.values(), strict=True) if known else [()] * 4
-    kinds = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "a": pa.int64()}
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, pa.binary()).cast(k) if n == "phrase" else pa.array(c, k)
-         for c, (n, k) in zip(columns, kinds.items(), strict=True)], list(kinds))
+def _sum_phrases(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frequent phrases of one chunk of slots, from all tasks' bundles."""
+    total = Counter()
+    for part in parts:
+        for row in part.to_pylist():
+            for lang, phrase, n in zip(row["langs"], row["phrases"], row["counts"], strict=True):
+                total[lang, phrase] += n
+    found = [(*k, n) for k, n in total.items() if n >= THRESHOLD]
+    columns = zip(*found, strict=True) if found else [()] * 3
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],
+        ["lang", "phrase", "a"])
 
 
 def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -237,9 +262,11 @@ def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = min(MAX_SLOTS, max(CHUNK, 1 << (size // SLOT_BYTES).bit_length()))
     reached = docs.sparkSession.sparkContext.broadcast(reached_slots(encoded, slots))
-    found = (texts.mapInArrow(_count_phrases(reached), "lang string, phrase string, words int, a long")
-             .groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a"))
-             .filter(F.col("a") >= THRESHOLD).checkpoint())
+    found = (texts.drop("shard").mapInArrow(
+        _count_phrases(reached),
+        "chunk int, langs array<string>, phrases array<string>, counts array<long>")
+        .groupBy("chunk").applyInArrow(_sum_phrases, "lang string, phrase string, a long")
+        .withColumn("words", F.size(F.split("phrase", " "))).checkpoint())
     return found, encoded.groupBy("lang").agg(F.sum("n").alias("n"))
 
 

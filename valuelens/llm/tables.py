@@ -28,6 +28,17 @@ def scratch(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written to the shared folder and read back.
+
+    Spark then knows its size. After checkpoint() it goes on from the estimates of the
+    plan before, which a chain of joins multiplies without end.
+    """
+    path = scratch(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def thinned(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """`rows` without most of those whose id is not in `ids`, so that a join ships less.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from valuelens.llm import tables
+from valuelens.llm import shingles, tables
+from valuelens.operators.lookup import maybe_broadcast
 
-#: Most labelled texts that training reads, and the longest of them in characters.
-#: Together they bound the training set, which is held in the driver.
-TRAIN_ROWS = 5_000
-TRAIN_CHARS = 20_000
+#: Labelled texts that training reads, about so many of them. The driver holds them.
+TRAIN_ROWS = 4_000
 #: Rows of the subword table, and the length of its vectors.
 BUCKETS = 1 << 16
 DIMS = 4
@@ -32,13 +32,26 @@ THRESHOLD = 0.3
 #: it shrinks over the thirds of the training, as the model learns which they are.
 TOXIC_SHARES = (1.0, 0.1, 0.05)
 _EDGE = b".,;:!?#*$%&|\"'()[]<>-"
-
-
-def subwords(word: bytes) -> list[int]:
-    """Buckets of a word and of its runs of SIZES bytes, its edges marked."""
-    w = b"<" + word.lower().strip(_EDGE) + b">"
-    parts = {w} | {w[k:k + n] for n in SIZES for k in range(len(w) - n + 1)}
-    return [xxh3_64_intdigest(p) % BUCKETS for p in parts]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(word, bucket) for each of the words itself and for its runs of SIZES bytes, edges marked."""
+    marked = [b"<" + w.lower().strip(_EDGE) + b">" for w in words]
+    lengths = np.fromiter(map(len, marked), np.int64, len(marked))
+    text = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint64) + np.uint64(1)
+    owner = np.repeat(np.arange(len(marked)), lengths)
+    room = np.cumsum(lengths)[owner] - np.arange(len(text))
+    owners = [np.arange(len(marked))]
+    buckets = [np.fromiter(map(xxh3_64_intdigest, marked), np.uint64, len(marked))]
+    runs = text.copy()
+    for size in range(2, min(max(SIZES), len(text)) + 1):
+        runs = runs[:-1] * _STEP + text[size - 1:]
+        if size in SIZES:
+            whole = room[:len(runs)] >= size
+            owners.append(owner[:len(runs)][whole])
+            buckets.append(shingles.mix(runs[whole]))
+    return np.concatenate(owners), (np.concatenate(buckets) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 class _Bags:
@@ -48,7 +61,7 @@ class _Bags:
         self.members, self.sizes = members, np.maximum(sizes, 1)
         self.starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         self.order = np.argsort(members, kind="stable")
-        self.owner = np.repeat(np.arange(len(sizes)), sizes)[self.order]
+        self.owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[self.order]
         self.rows, self.firsts = np.unique(members[self.order], return_index=True)
         self.shape = rows
 
@@ -57,7 +70,8 @@ class _Bags:
 
     def back(self, grad: np.ndarray) -> np.ndarray:
         out = np.zeros((self.shape, grad.shape[1]), np.float32)
-        out[self.rows] = np.add.reduceat((grad / self.sizes[:, None])[self.owner], self.firsts)
+        grad = (grad / self.sizes[:, None]).astype(np.float32)
+        out[self.rows] = np.add.reduceat(grad[self.owner], self.firsts)
         return out
 
 
@@ -68,26 +82,30 @@ def train(texts: list[bytes], labels: list[int], steps: int = 60) -> tuple[np.nd
     subwords'. Windows inherit their text's label, at first all of them and then
     those that score highest. As the softmax is linear, each
     bucket's vector can then be replaced by one number. Slope and offset turn a
-    text's highest window into a probability.
+    text's highest window into a probability. If all labels are equal, each text gets
+    their share of toxic ones; without labels it gets a score near 0.
     """
-    texts = [[w.lower().strip(_EDGE) for w in text.split()] for text in texts]
-    spread = Counter(w for text in texts for w in set(text))
+    clean = lambda text: (w.lower().strip(_EDGE) for w in text.split())
+    spread = Counter(w for text in texts for w in set(clean(text)))
     ids = {w: k for k, w in enumerate((w for w, n in spread.items() if n >= MIN_TEXTS), 1)}
-    windows, sizes, owner = [], [], []
-    for k, text in enumerate(texts):
-        for at in range(0, len(text), WINDOW):
-            part = text[at:at + WINDOW]
-            windows.extend(ids.get(w, 0) for w in part)
-            sizes.append(len(part))
-            owner.append(k)
-    if not sizes or len(set(labels)) < 2:
-        rate = (sum(labels) + 0.5) / (len(labels) + 1)
+    del spread
+    members = [np.fromiter((ids.get(w, 0) for w in clean(text)), np.int32) for text in texts]
+    lengths = np.array([len(m) for m in members], np.int64)
+    if not lengths.sum() or len(set(labels)) < 2:
+        rate = (sum(labels) + 0.5) / (len(labels) + 1) if labels else 1e-6
         return np.zeros(BUCKETS, np.float32), 0.0, float(np.log(rate / (1 - rate)))
-    parts = [[BUCKETS], *map(subwords, ids)]
-    words = _Bags(np.fromiter((b for p in parts for b in p), np.int32),
-                  np.array([len(p) for p in parts]), BUCKETS + 1)
-    bags = _Bags(np.array(windows, np.int32), np.array(sizes), len(parts))
-    owner, y = np.array(owner), np.array(labels, np.float32)
+    windows = -(-lengths // WINDOW)
+    owner = np.repeat(np.arange(len(texts)), windows)
+    sizes = np.full(len(owner), WINDOW)
+    sizes[np.cumsum(windows)[lengths > 0] - 1] = (lengths[lengths > 0] - 1) % WINDOW + 1
+    word, bucket = subwords(list(ids))
+    order = np.argsort(word, kind="stable")
+    # Bag 0 is that of all rare words, with a vector of its own.
+    words = _Bags(np.concatenate([[BUCKETS], bucket[order]]).astype(np.int32),
+                  np.concatenate([[1], np.bincount(word, minlength=len(ids))]), BUCKETS + 1)
+    bags = _Bags(np.concatenate(members), sizes, len(ids) + 1)
+    del members
+    y = np.array(labels, np.float32)
     aside = np.arange(len(texts)) % 5 == 4  # these fit the probability, not the embeddings
     target = np.stack([1 - y[owner], y[owner]], 1)
     rng = np.random.default_rng(0)
@@ -152,20 +170,24 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float, float], id_col: str =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers
 
-    class Words(dict):
-        def __missing__(self, word: bytes) -> float:
-            if len(self) > 400_000:
-                self.clear()
-            value = self[word] = float(shared.value[0][subwords(word)].mean())
-            return value
+    def learn(known: dict[bytes, float], texts: list[list[bytes]]) -> None:
+        """Score the words that are not known yet, all at once."""
+        if len(known) > 400_000:
+            known.clear()
+        new = list(set(chain.from_iterable(texts)).difference(known))
+        if new:
+            word, bucket = subwords(new)
+            total = np.bincount(word, shared.value[0][bucket], len(new))
+            known.update(zip(new, (total / np.bincount(word, minlength=len(new))).tolist(), strict=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Words()
+        known = {}
         _, slope, offset = shared.value
         for batch in batches:
             tops = []
-            for text in batch["text"].to_pylist():
-                words = (text or b"").split()
+            texts = [(text or b"").split() for text in batch["text"].to_pylist()]
+            learn(known, texts)
+            for words in texts:
                 values = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
                 if len(words):
                     starts = np.arange(0, len(words), WINDOW)
@@ -182,13 +204,18 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float, float], id_col: str =
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label_col: str = "toxic") -> DataFrame:
-    """At most TRAIN_ROWS labelled texts (text, label), chosen by the hash of their id."""
+    """About TRAIN_ROWS labelled texts (text, label), or all if there are fewer.
+
+    The hash of their ids decides, so only chosen texts are fetched. Texts of any
+    length are taken whole. Labels that are null or have no text are left out.
+    """
     known = labels.filter(F.col(label_col).isNotNull()).select(
         "doc_id", F.col(label_col).cast("int").alias("label"))
+    share = min(1.0, TRAIN_ROWS / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-            .filter(F.length(F.col("text").cast("string")) <= TRAIN_CHARS)
-            .join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "label", "text")
-            .limit(TRAIN_ROWS).select("text", "label"))
+            .join(maybe_broadcast(chosen), "doc_id").filter("text is not null")
+            .select("text", "label"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +228,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = tables.read(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     seen = tables.read(spark, folder, "labels").filter(~held_out)
-    sample = training_rows(docs, seen).collect()
+    # Sorted, as sums in another order would give another model.
+    sample = sorted(training_rows(docs, seen).collect())
     model = train([bytes(r.text) for r in sample], [r.label for r in sample])
     return (score(docs, model).withColumnRenamed("id", "doc_id")
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
