@@ -152,6 +152,38 @@ def value_ranking(summary: DataFrame) -> DataFrame:
     ).orderBy("value_rank", "model_id")
 
 
+def value_ranking_history(models: DataFrame, scores: DataFrame, prices: DataFrame,
+                          until: date) -> DataFrame:
+    """The value ranking at the end of every month up to that of `until`, unrounded.
+
+    Each model's months hold what became known in them. Running sums of scores and
+    the last price so far then give its state, so no row is joined to all the
+    months after it. Values equal to 9 places share a rank; free models come last.
+    """
+    month = lambda c: F.trunc(c, "month").alias("month")
+    by = ["model_id", "month"]
+    units = F.sum(F.col("score").cast("decimal(30,8)")).alias("units")
+    scored = scores.groupBy("model_id", month("recorded_date")).agg(units, F.count("*").alias("n"))
+    priced = prices.groupBy("model_id", month("effective_date")).agg(
+        F.max_by(blended_cost(), F.col("effective_date")).alias("cost"))
+    last = F.trunc(F.lit(until), "month")
+    known = materialize(scored.join(priced, by, "full").where(F.col("month") <= last))
+    every = known.groupBy("model_id").agg(F.min("month").alias("first")).select(
+        "model_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("model_id").orderBy("month")
+    state = every.join(known, by, "left").select(
+        *by, F.last("cost", ignorenulls=True).over(so_far).alias("avg_cost_per_1m"),
+        (F.sum("units").over(so_far).cast("double")
+         / F.sum("n").over(so_far).cast("double")).alias("avg_benchmark_score"))
+    valued = (state.where("avg_cost_per_1m is not null and avg_benchmark_score is not null")
+              .withColumn("value_score", safe_ratio("avg_benchmark_score", "avg_cost_per_1m"))
+              .withColumn("_tied", round_half_away("value_score", 9)))
+    ranked = rank_desc(valued, "_tied", "value_rank", by=["month"])
+    return join_lookup(ranked, models.select("model_id", "provider"), "model_id").select(
+        "month", "model_id", "provider", "avg_cost_per_1m", "avg_benchmark_score", "value_score",
+        "value_rank")
+
+
 def best_per_tier(summary: DataFrame, tiers: DataFrame) -> DataFrame:
     """The single highest-value model of each non-empty price tier.
 

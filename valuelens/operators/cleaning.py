@@ -20,7 +20,6 @@ combined map-side instead of landing in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -186,23 +185,6 @@ def quarantine(groups: DataFrame, spec: S.TableSpec) -> DataFrame:
     )
 
 
-@dataclass
-class CleanPlan:
-    """Lazy plans of one landing table's clean rows and classified groups."""
-
-    spec: S.TableSpec
-    versions: DataFrame
-    clean: DataFrame
-    groups: DataFrame
-
-
-def plan_table(raw: DataFrame, spec: S.TableSpec,
-               kept_model_ids: DataFrame | None = None) -> CleanPlan:
-    versions = version_status(raw, spec, kept_model_ids)
-    return CleanPlan(spec, versions, clean_rows(versions, spec),
-                     classified_groups(raw, versions, spec))
-
-
 def outcome_counts(quarantined: DataFrame, clean_counts: DataFrame) -> DataFrame:
     """(table_name, outcome, rows) for every outcome occurring, kept rows included."""
     rejected = quarantined.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("rows"))

@@ -8,12 +8,14 @@ new or replaced files trigger a fresh build, committed atomically.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens import schema as S
 from valuelens.operators import analyses, cleaning
+from valuelens.operators.ranking import materialize
 from valuelens.sources.landing import landing_fingerprint, read_landings
 from valuelens.sources.store import TableStore, new_run_id
 
@@ -42,34 +44,7 @@ def build_clean_store(spark: SparkSession, landing_dir: str, store: TableStore |
         return store
 
     run_id = new_run_id()
-    raw = read_landings(spark, landing_dir)
-    paths: dict[str, str] = {}
-
-    def planned(spec: S.TableSpec, kept_ids: DataFrame | None) -> cleaning.CleanPlan:
-        versions = cleaning.version_status(raw[spec.name], spec, kept_ids)
-        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
-        return cleaning.CleanPlan(spec, versions, cleaning.clean_rows(versions, spec),
-                                  cleaning.classified_groups(raw[spec.name], versions, spec))
-
-    models = planned(S.MODEL_SPEC, None)
-    paths[S.MODELS] = store.stage(S.MODELS, models.clean.sortWithinPartitions("model_id"), run_id)
-    kept_ids = spark.read.parquet(paths[S.MODELS]).select("model_id")
-
-    plans = [models]
-    for spec in (S.SCORE_SPEC, S.PRICE_SPEC):
-        plan = planned(spec, kept_ids)
-        paths[spec.name] = store.stage(
-            spec.name, plan.clean.sortWithinPartitions(*spec.key), run_id)
-        plans.append(plan)
-
-    rejected = None
-    for plan in plans:
-        q = cleaning.quarantine(plan.groups, plan.spec)
-        rejected = q if rejected is None else rejected.unionByName(q)
-    paths[QUARANTINE] = store.stage(QUARANTINE, rejected, run_id)
-    for plan in plans:
-        plan.versions.unpersist()
-
+    paths = stage_clean(store, read_landings(spark, landing_dir), run_id)
     clean_counts = spark.createDataFrame(
         [(name, spark.read.parquet(paths[name]).count()) for name in CLEAN_TABLES],
         "table_name string, rows bigint")
@@ -80,6 +55,23 @@ def build_clean_store(spark: SparkSession, landing_dir: str, store: TableStore |
     return store
 
 
+def stage_clean(store: TableStore, raw: dict[str, DataFrame], run_id: str) -> dict[str, str]:
+    """Write the clean tables and the quarantine of `raw`, and return their paths."""
+    paths: dict[str, str] = {}
+    rejected, kept_ids = [], None
+    for spec in S.SPECS.values():  # the models come first
+        # Read twice below. The copy in the shared folder outlives a lost executor.
+        versions = materialize(cleaning.version_status(raw[spec.name], spec, kept_ids))
+        clean = cleaning.clean_rows(versions, spec)
+        paths[spec.name] = store.stage(spec.name, clean.sortWithinPartitions(*spec.key), run_id)
+        if spec.name == S.MODELS:
+            kept_ids = store.spark.read.parquet(paths[spec.name]).select("model_id")
+        groups = cleaning.classified_groups(raw[spec.name], versions, spec)
+        rejected.append(cleaning.quarantine(groups, spec))
+    paths[QUARANTINE] = store.stage(QUARANTINE, reduce(DataFrame.unionByName, rejected), run_id)
+    return paths
+
+
 def ensure_clean_store(spark: SparkSession, landing_dir: str) -> TableStore:
     """The clean store for a landing folder, built first when missing or out of date."""
     return build_clean_store(spark, landing_dir)

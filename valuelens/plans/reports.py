@@ -17,6 +17,7 @@ from valuelens import schema as S
 from valuelens import settings
 from valuelens.functions import nan_to_null
 from valuelens.operators import analyses as A
+from valuelens.operators import substitutes
 from valuelens.plans.refresh import CLEANED_LANDINGS_SQL, read_clean
 from valuelens.sources.landing import read_table
 
@@ -53,6 +54,23 @@ def value_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     return A.value_ranking(summary(spark, landing_dir))
 
 
+def value_ranking_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The value ranking as it stood at the end of every month, up to the latest load."""
+    t = read_clean(spark, landing_dir)
+    loaded = [read_table(spark, landing_dir, name).agg(F.max("loaded_at")).first()[0]
+              for name in (S.SCORES, S.PRICES)]
+    latest = max((x for x in loaded if x is not None), default=None)
+    return A.value_ranking_history(t[S.MODELS], t[S.SCORES], t[S.PRICES],
+                                   date(1, 1, 1) if latest is None else latest.date())
+
+
+def cheaper_substitutes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per paid model, the cheapest other model that is no worse in any respect."""
+    t = read_clean(spark, landing_dir)
+    return substitutes.cheaper_substitutes(
+        A.value_scores(t[S.MODELS], t[S.SCORES], t[S.PRICES]), t[S.SCORES])
+
+
 def best_per_tier(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The highest-value model of each non-empty price tier."""
     return A.best_per_tier(summary(spark, landing_dir), tiers(spark, landing_dir))
@@ -451,3 +469,53 @@ SELECT source, (SELECT count(*) FROM sited s WHERE s.source = d.source) AS score
        count(difference) AS compared_pairs, avg(difference) AS mean_difference
 FROM differences d GROUP BY source
 """
+
+# Every month end sees the rows dated up to it, found here by a plain range join.
+VALUE_RANKING_HISTORY_SQL = CLEANED_LANDINGS_SQL + """,
+months AS (
+  SELECT CAST(unnest(generate_series(
+           date_trunc('month', least((SELECT min(recorded_date) FROM clean_scores),
+                                     (SELECT min(effective_date) FROM clean_prices))),
+           date_trunc('month', greatest((SELECT max(loaded_at) FROM score_runs),
+                                        (SELECT max(loaded_at) FROM price_points))),
+           INTERVAL 1 MONTH)) AS DATE) AS month),
+costs AS (
+  SELECT month, model_id, arg_max((input_cost_per_1m + output_cost_per_1m) / 2.0,
+                                  effective_date) AS avg_cost_per_1m
+  FROM months JOIN clean_prices ON effective_date <= last_day(month) GROUP BY ALL),
+means AS (
+  SELECT month, model_id,
+         CAST(sum(CAST(score AS DECIMAL(30,8))) AS DOUBLE) / count(*) AS avg_benchmark_score
+  FROM months JOIN clean_scores ON recorded_date <= last_day(month) GROUP BY ALL),
+valued AS (
+  SELECT *, avg_benchmark_score / NULLIF(avg_cost_per_1m, 0) AS value_score
+  FROM costs JOIN means USING (month, model_id))
+SELECT month, model_id, provider, avg_cost_per_1m, avg_benchmark_score, value_score,
+       rank() OVER (PARTITION BY month
+                    ORDER BY floor(value_score * 1e9 + 0.5) DESC NULLS LAST) AS value_rank
+FROM valued JOIN clean_models USING (model_id)
+"""
+
+CHEAPER_SUBSTITUTES_SQL = _SUMMARY_SQL + """,
+suites AS (
+  SELECT model_id, benchmark_name, floor(
+           CAST(sum(CAST(score AS DECIMAL(30,8))) AS DOUBLE) / count(*) * 1e9 + 0.5) AS score
+  FROM clean_scores GROUP BY ALL),
+paid AS (
+  SELECT s.*, m.context_window_tokens AS context FROM summary s JOIN clean_models m USING (model_id)
+  WHERE value_score IS NOT NULL),
+matches AS (
+  SELECT a.model_id, b.model_id AS substitute_id, b.avg_cost_per_1m AS cost
+  FROM paid a JOIN paid b ON b.avg_cost_per_1m < a.avg_cost_per_1m AND b.context >= a.context
+                         AND b.tokens_per_second >= a.tokens_per_second
+  WHERE NOT EXISTS (
+    SELECT 1 FROM suites x LEFT JOIN suites y
+      ON y.model_id = b.model_id AND y.benchmark_name = x.benchmark_name
+    WHERE x.model_id = a.model_id AND (y.score IS NULL OR y.score < x.score))),
+best AS (
+  SELECT model_id, substitute_id, cost FROM matches
+  QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY cost, substitute_id) = 1)
+SELECT model_id, avg_cost_per_1m, substitute_id,
+       (avg_cost_per_1m - cost) / avg_cost_per_1m * 100 AS saving_pct
+FROM paid LEFT JOIN best USING (model_id)
+"""

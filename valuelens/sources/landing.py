@@ -42,7 +42,7 @@ def read_landings(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]
     return {name: read_table(spark, landing_dir, name) for name in S.RAW_TABLES}
 
 
-def _rules_digest() -> str:
+def rules_digest() -> str:
     """Digest of the code that decides what is clean, so new rules trigger a rebuild."""
     from valuelens.functions import columns
     from valuelens.operators import cleaning
@@ -68,7 +68,7 @@ def landing_fingerprint(spark: SparkSession, landing_dir: str) -> str:
     It changes when files are added or replaced, or when the rules change.
     """
     files = _file_stamps(spark, [table_path(landing_dir, name) for name in S.RAW_TABLES])
-    blob = json.dumps({"version": valuelens.__version__, "rules": _rules_digest(),
+    blob = json.dumps({"version": valuelens.__version__, "rules": rules_digest(),
                        "files": files}, sort_keys=True)
     return hashlib.sha1(blob.encode("utf-8")).hexdigest()
 
