@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from valuelens.llm import tables
 
 VERSION = "WARC/1.1\r\n"
+#: What a record of any version begins with, and what stands between two records.
+MARK = "WARC/"
+BETWEEN = "\r\n\r\n" + MARK
 #: Characters of a record's block; longer ones go on in continuation records.
 SEGMENT = 1 << 18
 #: Characters of a chunk of an HTTP body.
@@ -29,12 +32,12 @@ _TYPES = [pa.string()] * 4 + [pa.int32(), pa.int64(), pa.int64(), pa.string(), p
 
 
 def _chunked(payload: str) -> str:
-    """Chunked transfer framing, cut also wherever a record's first line stands.
+    """Chunked transfer framing, cut also wherever a record seems to begin.
 
-    So no block holds that line, and readers may split archives at it.
+    So no block holds a record's beginning, and readers may split archives at it.
     """
     cuts = {*range(0, len(payload), CHUNK), len(payload),
-            *(m.start() + 4 for m in re.finditer(re.escape(VERSION), payload))}
+            *(m.start() + 2 for m in re.finditer(MARK, payload))}
     cuts = sorted(cuts)
     parts = [payload[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
     return "".join(f"{len(p.encode()):x}\r\n{p}\r\n" for p in parts) + "0\r\n\r\n"
@@ -121,6 +124,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head, _, rest = record.partition(b"\r\n\r\n")
             fields = {k.lower(): v.strip() for k, _, v in
                       (line.partition(":") for line in head.decode().split("\r\n"))}
+            if not {"content-length", "warc-record-id", "warc-type"} <= fields.keys():
+                raise ValueError(f"not a WARC record: {head[:200]!r}")
             block = rest[:int(fields["content-length"])]
             stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", block.partition(b"\r\n\r\n")[0])
             number = fields.get("warc-segment-number")
@@ -163,12 +168,12 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """(record_id, record_type, refers_to, stated, digest, payload, sound) of WARC files.
 
-    Files are split at the records' first lines and streamed. Segmented records
-    are grouped by the id of their first one and joined in order of their
+    Files of any WARC version are split where records begin, and streamed. A record
+    without its required fields is an error. Segmented records are grouped by the id of their first one and joined in order of their
     numbers. `sound` is false if the total length or the digest differs, as for
     a lost segment. A revisit has no payload; `stated` is the length it gives.
     """
-    lines = (spark.read.option("lineSep", VERSION).text(path).filter("value <> ''")
+    lines = (spark.read.option("lineSep", BETWEEN).text(path).filter("value <> ''")
              .select(F.col("value").cast("binary").alias("value")))
     records = lines.mapInArrow(_parse, _SCHEMA)
     pieces = records.filter("origin is not null")
