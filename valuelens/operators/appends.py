@@ -21,12 +21,14 @@ job. Nothing the size of a table reaches the driver.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens import schema as S
+from valuelens import settings
 from valuelens.functions import parse_iso_date
 from valuelens.operators.cleaning import row_rules
 
@@ -155,9 +157,12 @@ def accepted_rows(spark: SparkSession, raw: DataFrame, spec: S.TableSpec,
         *cols, "batch_id", "loaded_at")
 
 
-def append_columns(df: DataFrame, columns: list[str], default_currency: str = "USD") -> DataFrame:
+def append_columns(df: DataFrame, columns: list[str],
+                   default_currency: str = settings.DEFAULT_CURRENCY,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Bind chosen price columns by name; an unchosen currency takes its default.
 
+    The columns in `keep` follow unchanged.
     Fails when a chosen column is missing from the input.
     """
     missing = [c for c in columns if c not in df.columns]
@@ -173,4 +178,4 @@ def append_columns(df: DataFrame, columns: list[str], default_currency: str = "U
             cols.append(F.lit(default_currency).alias("currency"))
         else:
             cols.append(F.lit(None).cast(S.PRICE_POINTS_SCHEMA[c].dataType).alias(c))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

@@ -19,6 +19,10 @@ from valuelens.functions import is_iso_date, key_text
 from valuelens.operators.lookup import join_lookup
 
 
+# Violations that an error message names.
+MOST_NAMED = 20
+
+
 class LoadRuleViolation(ValueError):
     """Raised when a load breaks one of the loader's rules."""
 
@@ -127,13 +131,17 @@ def raise_on_foreign_keys(counts: DataFrame) -> None:
         raise LoadRuleViolation("; ".join(parts))
 
 
-def raise_on_violations(counts: DataFrame, value: str = "violations") -> None:
-    """Fail naming every table and rule with a count above zero.
+def checked(counts: DataFrame, fail: bool, value: str = "violations") -> DataFrame:
+    """`counts` as they are, or with `fail` an error naming the first with a count above zero."""
+    if fail:
+        raise_on_violations(counts, value)
+    return counts
 
-    `counts` has one row for each table and rule, so the message stays short.
-    """
+
+def raise_on_violations(counts: DataFrame, value: str = "violations") -> None:
+    """Fail naming what was counted above zero, MOST_NAMED of them at most."""
     cols = [c for c in counts.columns if c != value]
-    bad = counts.where(F.col(value) > 0).collect()
+    bad = counts.where(F.col(value) > 0).limit(MOST_NAMED).collect()
     if bad:
         parts = [" ".join(str(r[c]) for c in cols) + f": {r[value]}" for r in bad]
         raise LoadRuleViolation("load rule violated: " + "; ".join(parts))

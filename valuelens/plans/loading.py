@@ -20,29 +20,32 @@ from valuelens.sources.store import TableStore, new_run_id
 REJECTED = "rejected/"
 
 
-def check_not_null(spark: SparkSession, landing_dir: str) -> DataFrame:
+# Each check returns its counts. With fail=True it raises instead if a rule is violated,
+# so a load that calls it stops.
+
+def check_not_null(spark: SparkSession, landing_dir: str, fail: bool = False) -> DataFrame:
     """Missing values per table and required column of the raw landings."""
-    return V.check_not_null(read_landings(spark, landing_dir))
+    return V.checked(V.check_not_null(read_landings(spark, landing_dir)), fail)
 
 
-def check_range(spark: SparkSession, landing_dir: str) -> DataFrame:
+def check_range(spark: SparkSession, landing_dir: str, fail: bool = False) -> DataFrame:
     """Values outside the allowed ranges per table and column."""
-    return V.check_range(read_landings(spark, landing_dir))
+    return V.checked(V.check_range(read_landings(spark, landing_dir)), fail)
 
 
-def check_domain(spark: SparkSession, landing_dir: str) -> DataFrame:
+def check_domain(spark: SparkSession, landing_dir: str, fail: bool = False) -> DataFrame:
     """Suite names outside the allowed set, with their row counts."""
-    return V.check_domain(read_table(spark, landing_dir, S.SCORES))
+    return V.checked(V.check_domain(read_table(spark, landing_dir, S.SCORES)), fail)
 
 
-def check_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
+def check_dates(spark: SparkSession, landing_dir: str, fail: bool = False) -> DataFrame:
     """Date texts that are not real YYYY-MM-DD dates per table and column."""
-    return V.check_dates(read_landings(spark, landing_dir))
+    return V.checked(V.check_dates(read_landings(spark, landing_dir)), fail)
 
 
-def check_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, landing_dir: str, fail: bool = False) -> DataFrame:
     """Key values held by more than one row."""
-    return V.check_unique(read_landings(spark, landing_dir))
+    return V.checked(V.check_unique(read_landings(spark, landing_dir)), fail, "copies")
 
 
 def check_foreign_key(spark: SparkSession, landing_dir: str, fail: bool = False) -> DataFrame:
@@ -111,7 +114,12 @@ def table_append(spark: SparkSession, landing_dir: str, store: TableStore | None
     every decision, so a restart neither appends a batch twice nor changes its mind.
     """
     store = store or TableStore.for_source(spark, landing_dir, "append")
-    raw = read_landings(spark, landing_dir)
+    return append_portions(store, read_landings(spark, landing_dir))
+
+
+def append_portions(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
+    """As table_append, for rows with batch_id and loaded_at from anywhere."""
+    spark = store.spark
     accepted, known = {}, {}
     for entry, (path, _, _) in store.current().items():
         table, batch = entry.removeprefix(REJECTED).split("/batch=")
@@ -140,43 +148,50 @@ def table_append(spark: SparkSession, landing_dir: str, store: TableStore | None
 def append_columns(spark: SparkSession, landing_dir: str,
                    columns: tuple[str, ...] = ("model_id", "input_cost_per_1m",
                                                "output_cost_per_1m", "effective_date",
-                                               "source_url")) -> DataFrame:
-    """Price rows bound by column name for an append; an unchosen currency becomes USD."""
-    return AP.append_columns(read_table(spark, landing_dir, S.PRICES), list(columns))
+                                               "source_url"),
+                   store: TableStore | None = None) -> DataFrame:
+    """Append price rows with only the chosen columns, and return them as they were bound.
+
+    Columns bind by name, and an unchosen currency becomes USD. The rows are appended
+    as in table_append, batch by batch and after the batch's catalogue rows.
+    """
+    store = store or TableStore.for_source(spark, landing_dir, "append-columns")
+    raw = read_landings(spark, landing_dir)
+    bound = AP.append_columns(raw[S.PRICES], list(columns), keep=S.LOAD_COLUMNS)
+    append_portions(store, raw | {S.PRICES: bound, S.SCORES: raw[S.SCORES].limit(0)})
+    return bound.drop(*S.LOAD_COLUMNS)
 
 
 def surrogate_ids(spark: SparkSession, landing_dir: str, store: TableStore | None = None
                   ) -> DataFrame:
     """A distinct integer id for every clean score and price row, stable across appends.
 
-    Ids already stored are kept; rows whose key has no id yet are numbered
-    from the stored maximum plus one, in hash buckets of the key so the
-    numbering is spread over many tasks.
+    The rows are stored with their ids. A later run adds a part with the rows whose key
+    is new, numbered from the stored maximum plus one, and never rewrites older parts.
     """
     store = store or TableStore.for_source(spark, landing_dir, "ids")
     clean = read_clean(spark, landing_dir)
+    run_id, paths, out = new_run_id(), {}, []
     current = store.current()
-    paths = {}
-    run_id = new_run_id()
-    out = None
     for spec in (S.SCORE_SPEC, S.PRICE_SPEC):
-        keyed = clean[spec.name].select(key_text(spec.key).alias("row_key"))
-        if spec.name in current:
-            stored = store.read(spec.name)
+        parts = [path for name, (path, _, _) in current.items() if name.startswith(f"{spec.name}/")]
+        rows = clean[spec.name].withColumn("row_key", key_text(spec.key))
+        top = 0
+        if parts:
+            stored = spark.read.parquet(*parts)
             top = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-            new = keyed.join(stored.select("row_key"), "row_key", "left_anti")
-            numbered = dense_index(new, ["row_key"], "_n").select(
-                "row_key", (F.col("_n") + F.lit(int(top))).alias("id"))
-            ids = stored.select("row_key", "id").unionByName(numbered)
-        else:
-            ids = dense_index(keyed, ["row_key"], "id")
-        paths[spec.name] = store.stage(spec.name, ids, run_id)
-        current_ids = store.spark.read.parquet(paths[spec.name])
-        rows = current_ids.join(keyed, "row_key", "left_semi").select(
-            F.lit(spec.name).alias("table_name"), "row_key", "id")
-        out = rows if out is None else out.unionByName(rows)
-    store.commit(run_id, paths)
-    return out
+            rows = rows.join(stored.select("row_key"), "row_key", "left_anti")
+        if not parts or not rows.isEmpty():
+            numbered = dense_index(rows, ["row_key"], "id").withColumn("id", F.col("id") + F.lit(top))
+            path = store.stage(spec.name, numbered, run_id)
+            paths[f"{spec.name}/{run_id}"] = path
+            parts.append(path)
+        known = clean[spec.name].select(key_text(spec.key).alias("row_key"))
+        out.append(spark.read.parquet(*parts).join(known, "row_key", "left_semi").select(
+            F.lit(spec.name).alias("table_name"), "row_key", "id"))
+    if paths:
+        store.commit(run_id, paths)
+    return reduce(DataFrame.unionByName, out)
 
 
 # Reference SQL (DuckDB dialect) over the raw landings.
