@@ -28,6 +28,8 @@ WINDOW = 2
 #: Training words in fewer texts than this share one neutral vector.
 MIN_TEXTS = 3
 THRESHOLD = 0.3
+#: Texts and new words that a task takes at once.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 20_000
 #: Of a toxic text's windows, the share with the highest scores counts as toxic;
 #: it shrinks over the thirds of the training, as the model learns which they are.
 TOXIC_SHARES = (1.0, 0.1, 0.05)
@@ -171,11 +173,11 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float, float], id_col: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers
 
     def learn(known: dict[bytes, float], texts: list[list[bytes]]) -> None:
-        """Score the words that are not known yet, all at once."""
+        """Score the words that are not known yet, many at once."""
         if len(known) > 400_000:
             known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(known))
-        if new:
+        words = list(set(chain.from_iterable(texts)).difference(known))
+        for new in (words[k:k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)):
             word, bucket = subwords(new)
             total = np.bincount(word, shared.value[0][bucket], len(new))
             known.update(zip(new, (total / np.bincount(word, minlength=len(new))).tolist(), strict=True))
@@ -183,7 +185,8 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float, float], id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {}
         _, slope, offset = shared.value
-        for batch in batches:
+        for batch in (b.slice(k, TEXTS_AT_ONCE) for b in batches
+                      for k in range(0, len(b), TEXTS_AT_ONCE)):
             tops = []
             texts = [(text or b"").split() for text in batch["text"].to_pylist()]
             learn(known, texts)
