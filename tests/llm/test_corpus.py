@@ -176,6 +176,20 @@ def test_quotes_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in left} == {None, 3, 4, 5, 6, 7}
 
 
+def test_items_shorter_than_a_window_match_whole(spark):
+    benchmark = spark.createDataFrame(
+        [(0, "What is 7 times 8?"), (1, "photosynthesis"), (2, " "), (3, "Name the largest planet.")],
+        "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, f"{prose(1, 30)} what is 7 times 8 {prose(2, 9)}"), (2, "What is 9 times 8?"),
+         (3, "photosynthesis"), (4, f"{prose(3, 9)} Photosynthesis! name the largest planet"),
+         (5, "name the largest, planet"), (6, "what is 7 times"), (7, ""), (8, None)],
+        "doc_id long, text string")
+    found = decontamination.quoted_items(docs, benchmark).collect()
+    assert {(r.id, r.item_id, r.share) for r in found} == {
+        (1, 0, 1.0), (3, 1, 1.0), (4, 1, 1.0), (4, 3, 1.0), (5, 3, 1.0)}
+
+
 def test_short_quotes_of_long_items(spark):
     item = prose(1, 300).split()
     docs = [(1, f"{prose(2, 40)} {' '.join(item[100:113])} {prose(3, 40)}"),
@@ -209,12 +223,32 @@ def test_each_prefix_of_the_schedule_keeps_the_weights():
 def test_targets_hold_among_many_sources(spark, monkeypatch):
     assert mixing.slots_of_weights({"a": 0.5} | {str(k): 0.5 / 999 for k in range(999)})["a"] == 5000
     monkeypatch.setattr(mixing, "BLOCK_BYTES", 10)
-    rows = [(k, "x" * 10, "a" if k < 2400 else str(k % 1200)) for k in range(4800)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    weights = {"a": 0.5} | {str(k): 0.5 / 1200 for k in range(1200)}
-    order = [r.source == "a" for r in mixing.mixed(docs, weights).collect()]
-    assert len(order) == 4800
-    assert all(0.4 < np.mean(order[at:at + 800]) < 0.6 for at in range(0, 4000, 800))
+    monkeypatch.setattr(mixing, "SPAN", 100)
+    small = {str(k): (1 + k % 5) / 3600 for k in range(600)}
+    weights = {"a": 0.5} | small
+    total = sum(weights.values())
+    names = ["a"] * 6000 + [s for s in small for _ in range(12)]
+    docs = spark.createDataFrame([(k, "x" * 10, s) for k, s in enumerate(names)],
+                                 "doc_id long, text string, source string")
+    placed = mixing.place(docs, weights).select("source", "block", "slot").distinct().collect()
+    assert len({r.slot for r in placed}) == len(placed)
+    # At its slot, a source has had `block` blocks and its weight asks for `due`.
+    for r in placed:
+        due = r.slot * weights[r.source] / total
+        assert -1 < due - r.block < (1 if r.source == "a" else 1.05)
+
+
+def test_queued_blocks_take_the_next_free_turn(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SPAN", 7)
+    rng = np.random.default_rng(3)
+    times = sorted(np.concatenate([rng.uniform(0, 90, 60), rng.uniform(40, 44, 30), [200.5]]).tolist())
+    blocks = spark.createDataFrame([("a", k, t) for k, t in enumerate(times)],
+                                   "own string, block long, time double")
+    free, want = 0, {}
+    for k, time in enumerate(times):
+        want[k] = max(free, int(time))
+        free = want[k] + 1
+    assert {r.block: r.turn for r in mixing.queued(blocks).collect()} == want
 
 
 def test_mixing_keeps_all_rows(docs, spark):
@@ -239,9 +273,10 @@ def test_shards_keep_the_order_of_the_mix(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_BYTES", 200)
     docs = spark.createDataFrame([(k, "x" * 40, "ab"[k % 3 == 0]) for k in range(300)],
                                  "doc_id long, text string, source string")
-    order = [r.doc_id for r in mixing.mixed(docs).collect()]
+    weights = {"a": 1, "b": 3}
+    order = [r.doc_id for r in mixing.mixed(docs, weights).collect()]
     shards = {}
-    for r in sharding.sharded(mixing.mixed(docs), 3000).collect():
+    for r in sharding.sharded(mixing.mixed(docs), 3000, weights).collect():
         shards.setdefault(r.shard, []).append(r.doc_id)
     assert len(shards) > 3 and sum(map(len, shards.values())) == 300
     assert all(ids == sorted(ids, key=order.index) for ids in shards.values())

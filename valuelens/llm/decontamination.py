@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 from valuelens.llm import shingles, tables
 
-#: Words in a template window; an item with fewer words can't be told from prose.
+#: Words in a template window. Items with fewer words are looked for verbatim, as a whole.
 WIDTH = 6
 #: Share of an item's windows that a text must hold to count as quoting it.
 SHARE = 0.5
@@ -70,13 +70,14 @@ class _Words(dict):
         self.kind[:] = 0
 
 
-def templates(text: str, known: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """(window hashes, replaced words) of a text.
+def templates(text: str, known: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(window hashes, replaced words, all words) of a text.
 
     Numbers, units and names (capitalised words inside a sentence) become typed
     placeholders. A window with more placeholders than words keeps its values,
     as its template would fit any table. The second array has, for each word,
     its hash if a placeholder replaced it, or 0; window k is of words k and on.
+    The third has the hashes of all words.
     """
     words = text.split()
     parts = [known.look_up(words[at:at + known.SIZE])  # a long text may have more than fit
@@ -91,41 +92,58 @@ def templates(text: str, known: _Words) -> tuple[np.ndarray, np.ndarray]:
     full = (before[WIDTH:] - before[:-WIDTH]) * 2 > WIDTH
     if full.any():
         hashes = np.where(full, shingles.window_hashes(plain, WIDTH), hashes)
-    return hashes, np.where(slot > 0, plain, np.uint64(0))
+    return hashes, np.where(slot > 0, plain, np.uint64(0)), plain
 
 
-def _windows(rows: DataFrame, wanted: np.ndarray | None) -> DataFrame:
-    """(id, at, h, slots) for each window of each row's text, if `wanted` may hold it."""
+def _verbatim(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the runs of `width` words, apart from those of templates."""
+    return shingles.window_hashes(words, width) + np.uint64(width)
+
+
+def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Positions of the hashes whose bit is set in the bitmap."""
+    bits = hashes & np.uint64(FILTER_BITS - 1)
+    return np.flatnonzero(marks[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+
+
+def _windows(rows: DataFrame, wanted: np.ndarray | None, short: tuple[int, ...] = ()) -> DataFrame:
+    """(id, at, h, slots, width) for each window of each row's text, if `wanted` may hold it.
+
+    Runs of the widths in `short` are windows too. Without `wanted`, a text of fewer
+    than WIDTH words is one window.
+    """
     session = rows.sparkSession
     shared = None if wanted is None else session.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
         for batch in batches:
-            ids, at, h, slots = [], [], [], []
+            ids, at, h, slots, width = [], [], [], [], []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                found, replaced = templates(text, known)
-                bits = found & np.uint64(FILTER_BITS - 1)
-                if shared is None:
-                    kept = np.arange(len(found))
-                else:
-                    kept = np.flatnonzero(shared.value[bits >> np.uint64(3)]
-                                          >> (bits & np.uint64(7)).astype(np.uint8) & 1)
-                ids += [key] * len(kept)
-                at.append(kept)
-                h.append(found[kept].view(np.int64))
-                slots.append(replaced[kept[:, None] + np.arange(WIDTH)].view(np.int64))
+                found, replaced, plain = templates(text, known)
+                widths = short if shared is not None else (len(plain),) if 0 < len(plain) < WIDTH else ()
+                for size in (WIDTH, *widths):
+                    if size < WIDTH:
+                        found = _verbatim(plain, size)
+                    kept = np.arange(len(found)) if shared is None else _marked(found, shared.value)
+                    ids += [key] * len(kept)
+                    at.append(kept)
+                    h.append(found[kept].view(np.int64))
+                    slots.append((replaced[kept[:, None] + np.arange(WIDTH)] if size == WIDTH else
+                                  np.zeros((len(kept), WIDTH), np.uint64)).view(np.int64))
+                    width += [size] * len(kept)
             flat = np.concatenate(slots).ravel() if slots else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()),
                  pa.array(np.concatenate(at) if at else [], pa.int64()),
                  pa.array(np.concatenate(h) if h else [], pa.int64()),
                  pa.ListArray.from_arrays(
-                     pa.array(np.arange(0, len(flat) + 1, WIDTH), pa.int32()), pa.array(flat))],
-                ["id", "at", "h", "slots"])
+                     pa.array(np.arange(0, len(flat) + 1, WIDTH), pa.int32()), pa.array(flat)),
+                 pa.array(width, pa.int32())],
+                ["id", "at", "h", "slots", "width"])
 
     return (rows.filter("id is not null and text is not null")
-            .mapInArrow(run, "id long, at long, h long, slots array<long>"))
+            .mapInArrow(run, "id long, at long, h long, slots array<long>, width int"))
 
 
 def _filter_of(windows: DataFrame) -> np.ndarray:
@@ -150,12 +168,16 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     share is that of the item's windows found in the text. It is SHARE at least,
     or the text holds RUN consecutive words of the item at one alignment.
 
-    Null texts and items, and items of fewer than WIDTH words, match nothing.
+    An item of fewer than WIDTH words is quoted, with share 1, where all its words stand
+    one after another, whatever their case and the punctuation around them.
+
+    Null texts and items, and items without words, match nothing.
     Texts with a null id are left out. Repeated rows count once. Other columns
     are not read.
     """
     items = _windows(benchmark.select(F.col("item_id").cast("long").alias("id"), "text"),
                      None).checkpoint()
+    short = tuple(r.width for r in items.filter(F.col("width") < WIDTH).select("width").distinct().collect())
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items_side = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "h",
                               F.col("slots").alias("item_slots")).distinct()
@@ -163,7 +185,7 @@ def quoted_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     replaced = F.filter(F.arrays_zip("item_slots", "slots"),
                         lambda p: (p["item_slots"] != 0) & (p["slots"] != 0))
     same = F.forall(replaced, lambda p: p["item_slots"] == p["slots"])
-    aligned = (_windows(texts, _filter_of(items)).join(items_side, "h")
+    aligned = (_windows(texts, _filter_of(items), short).join(items_side, "h")
                .groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
                .agg(F.array_sort(F.collect_set("item_at")).alias("all"),
                     F.array_sort(F.collect_set(F.when(same, F.col("item_at")))).alias("same"),

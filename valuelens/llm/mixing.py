@@ -7,7 +7,7 @@ import json
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuelens.llm import tables
@@ -19,6 +19,10 @@ BLOCK_BYTES = 1 << 18
 PERIOD = 10_000
 #: Sources of this share or more are large: 1 / LARGE of them at most.
 LARGE = 0.01
+#: Turns of the small sources' queue, or small sources, that one task puts in order.
+SPAN = 4096
+#: Multiples of this number, without their whole part, spread evenly over 0 to 1.
+GOLDEN = 0.6180339887498949
 #: Without given weights a source weighs its size to this power, which lifts small ones.
 SMOOTHING = 0.5
 
@@ -97,17 +101,39 @@ def _shares(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
     return weighed.select("lane", "bytes", share.alias("share"))
 
 
+def queued(blocks: DataFrame) -> DataFrame:
+    """Add to `blocks` (own, block, time) a turn for each: the first free one from its time on.
+
+    Blocks come in the order of their times. In a queue with one turn for each, the
+    k-th block waits for the greatest floor(time) - k so far. Each task works that out
+    for a span of turns, and the spans are then shifted by what those before leave over.
+    """
+    order = Window.partitionBy("span").orderBy("time", "own", "block")
+    numbered = (blocks.withColumn("span", F.floor(F.col("time") / SPAN))
+                .withColumn("k", F.row_number().over(order) - 1)
+                .withColumn("wait", F.max(F.floor("time") - F.col("k")).over(
+                    order.rowsBetween(Window.unboundedPreceding, 0))))
+    ahead = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (numbered.groupBy("span").agg(F.count("*").alias("n"), F.max("wait").alias("peak"))
+             .withColumn("before", F.coalesce(F.sum("n").over(ahead), F.lit(0)))
+             .withColumn("left", F.col("before") + F.max(F.col("peak") - F.col("before")).over(ahead))
+             .select("span", "left"))
+    return numbered.join(spans, "span").select(
+        "own", "block", (F.col("k") + F.greatest("wait", "left")).alias("turn"))
+
+
 def place(rows: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Add block and slot to rows with doc_id, source and text.
 
-    The slots' order is the mix. A source that runs out leaves its slots empty,
-    and the others keep their proportions to each other; nothing is repeated or
-    dropped. Sources that `weights` lacks share one slot of a period. Null and
-    empty texts count one byte. Rows with the same id share a block.
+    The slots' order is the mix. No two blocks share a slot. A source that runs out
+    leaves its slots empty, and the others keep their proportions to each other;
+    nothing is repeated or dropped. Sources that `weights` lacks share one slot of a
+    period. Null and empty texts count one byte. Rows with the same id share a block.
 
     Large sources are scheduled one by one. All others, however many, share the
-    slots that are left: a block goes to the one nearest to the time that its
-    source's exact weight gives it, so several blocks may have the same slot.
+    slots that are left, as a queue: each block is released at the time that its
+    source's exact weight gives it, and takes the next free slot. So large sources stay
+    less than one block from their weight, and small ones at most a short wait more.
     """
     name, size = tables.free_name(rows, "mix_source"), F.greatest(
         F.coalesce(F.octet_length("text"), F.lit(0)), F.lit(1)).cast("long")
@@ -115,8 +141,8 @@ def place(rows: DataFrame, weights: dict[str, float] | None = None) -> DataFrame
     sizes = named.groupBy(F.col(name).alias("lane")).agg(F.sum(size).alias("bytes"))
     sources = _shares(sizes.checkpoint(), weights).checkpoint()
     large = dict(sources.filter(F.col("share") >= LARGE).select("lane", "share").collect())
-    small = sources.filter(F.col("share") < LARGE).agg(F.sum(F.col("share").cast(
-        "decimal(38, 18)"))).first()[0]
+    small, many = sources.filter(F.col("share") < LARGE).agg(
+        F.sum(F.col("share").cast("decimal(38, 18)")), F.count("*")).first()
     # The small sources' common lane has no name, which no source can have.
     slots = slots_of_weights(large | ({} if small is None else {"": float(small)}))
     period, turns = sum(slots.values()), {k: [] for k in slots}
@@ -125,20 +151,26 @@ def place(rows: DataFrame, weights: dict[str, float] | None = None) -> DataFrame
     plan = rows.sparkSession.range(1).select(F.explode(F.from_json(
         F.lit(json.dumps(turns)), "map<string, array<int>>")).alias("lane", "slots"))
     lanes = sources.withColumn("own", F.col("lane")).withColumn(
-        "lane", F.when(F.col("share") >= LARGE, F.col("lane")).otherwise("")).join(
+        "lane", F.when(F.col("share") >= LARGE, F.col("lane")).otherwise("")).withColumn(
+        "blocks", F.ceil(F.col("bytes") / BLOCK_BYTES)).join(
         F.broadcast(plan.select("lane", F.size("slots").alias("turns"))), "lane")
-    # Small sources start at different times, or their first blocks would all meet.
-    start = F.pmod(F.xxhash64("own"), F.lit(1 << 20)) / (1 << 20)
-    known = lanes.select(
-        F.col("own").alias(name), F.struct(
-            "lane", "turns", "share", start.alias("start"),
-            F.ceil(F.col("bytes") / BLOCK_BYTES).alias("blocks")).alias("__mix"))
-    numbered = join_lookup(named, known, name).withColumn(
+    known = lanes.select(F.col("own").alias(name), F.struct("lane", "turns", "blocks").alias("__mix"))
+    placed = join_lookup(named, known, name).withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("__mix.blocks")))
-    time = (F.col("block") + F.col("__mix.start")) / F.col("__mix.share")
-    turn = F.when(F.col("__mix.lane") == "", F.floor(time * F.col("__mix.turns") / period)) \
-        .otherwise(F.col("block"))
-    timed = (numbered.withColumn("__turn", turn).withColumn("__lane", F.col("__mix.lane"))
+    turn = F.col("block")
+    if small is not None:
+        # Sources of like weight start evenly spread, or their blocks would meet and wait.
+        alike = Window.partitionBy(F.pmod(F.xxhash64("own"), F.lit(many // SPAN + 1))).orderBy("share", "own")
+        queue = queued(lanes.filter("lane = ''").withColumn(
+            "start", F.row_number().over(alike) * GOLDEN % 1).select(
+            "own", "share", "turns", "start",
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+            .select("own", "block", ((F.col("block") + F.col("start")) / F.col("share")
+                                     * F.col("turns") / period).alias("time"))).checkpoint()
+        placed = join_lookup(placed, queue.select(
+            F.col("own").alias(name), "block", F.col("turn").alias("__queued")), [name, "block"], "left")
+        turn = F.coalesce("__queued", "block")
+    timed = (placed.withColumn("__turn", turn).withColumn("__lane", F.col("__mix.lane"))
              .withColumn("__of", F.pmod("__turn", "__mix.turns").cast("int"))
              .join(F.broadcast(plan.select(F.col("lane").alias("__lane"),
                                            F.posexplode("slots").alias("__of", "__at"))),

@@ -73,14 +73,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign(tables.read(spark, folder, "documents"))
 
 
-def sharded(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+def sharded(docs: DataFrame, limit: int = SHARD_BYTES,
+            weights: dict[str, float] | None = None) -> DataFrame:
     """The rows of `docs` with their shard, each shard's rows together in the order of the mix.
 
-    An own column `shard` is replaced.
+    `weights` are those that `mixing.mixed` takes. An own column `shard` is replaced.
     """
     shards = assign(docs, limit).select(F.col("doc_id").alias("__sharded"), "shard").distinct()
     # The slots depend on the rows alone, so they are those of the whole corpus's mix.
-    own = mixing.slotted(docs.drop("shard"))
+    own = mixing.slotted(docs.drop("shard"), weights)
     return (own.join(shards, own["doc_id"].eqNullSafe(shards["__sharded"]))
             .repartition("shard").sortWithinPartitions("shard", "slot", "doc_id")
             .select("row.*", "shard"))
