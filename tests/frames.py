@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ("model_catalog", "score_runs", "price_points", "suite_categories", "tier_bounds")
+TABLES = ("model_catalog", "score_runs", "price_points", "suite_categories", "tier_bounds",
+          "conversations")
 
 
 def data_dir(name: str) -> str:

@@ -5,13 +5,14 @@ rules, no key repeats within the portion or matches a key already stored,
 and every score or price names a model already in the stored catalogue.
 Whether a portion is accepted depends on which earlier portions were, so the
 decision is sequential; but it needs only a few facts per portion, which
-Spark computes in one distributed pass each:
+Spark computes in one distributed pass each. The catalogue depends on no other
+table, so its portions are decided first:
 
 - rows in, whether all rows are valid and whether a key repeats inside it;
 - which other portions of the same table share a key with it (at most
   batches x batches pairs);
-- for the scores and prices of a portion, the sets of catalogue batches that
-  could supply each model id (one set per distinct pattern, not per row).
+- for the scores and prices of a portion, whether one of their models is missing
+  from the catalogue as accepted up to that batch (one flag per batch).
 
 Rows stored by earlier runs take part in the last two facts. The driver walks
 the batches over these facts only, then the accepted rows are written in one
@@ -80,52 +81,40 @@ def key_overlaps(df: DataFrame, spec: S.TableSpec) -> dict[int, set[int]]:
     return out
 
 
-def catalogue_sources(fact: DataFrame, models: DataFrame) -> dict[int, list[tuple[int, ...]]]:
-    """Per fact batch, the distinct sets of catalogue batches naming each of its models.
+def batches_with_unknown_models(fact: DataFrame, models: DataFrame, known: set[int],
+                                accepted: set[int]) -> set[int]:
+    """Batches of `fact` with a model id that the catalogue did not hold by then.
 
-    An empty set means that some model id of the batch is in no catalogue batch,
-    so the portion can never be accepted.
+    `models` has the catalogue's ids and batches. Those of `known` batches were
+    stored before; those of `accepted` ones count from their own batch on.
     """
-    cat = (models.where(F.col("model_id").isNotNull()).groupBy("model_id")
-           .agg(F.array_sort(F.collect_set("batch_id")).alias("sources")))
-    patterns = (fact.select("model_id", "batch_id").distinct().join(cat, "model_id", "left")
-                .select("batch_id", F.coalesce("sources", F.array().cast("array<bigint>"))
-                        .alias("sources"))
-                .distinct().collect())
-    out: dict[int, list[tuple[int, ...]]] = defaultdict(list)
-    for r in patterns:
-        out[int(r["batch_id"])].append(tuple(int(x) for x in r["sources"]))
-    return out
-
-
-def decide(facts: list[Portion], overlaps: dict[str, dict[int, set[int]]],
-           sources: dict[str, dict[int, list[tuple[int, ...]]]],
-           known: dict[tuple[str, int], bool]) -> list[tuple[int, str, int, bool]]:
-    """Walk the batches in order and accept or reject each portion.
-
-    `known` has the decisions of earlier runs, which stand.
+    since = fact.sparkSession.createDataFrame(
+        [(b, None if b in known else b) for b in known | accepted], "batch_id bigint, since bigint")
+    stored = (models.join(F.broadcast(since), "batch_id").groupBy("model_id")
+              .agg(F.min("since").alias("since"), F.bool_or(F.col("since").isNull()).alias("before")))
+    # One row for each model and batch, so a model with most of the rows is no hot key.
+    used = fact.select("model_id", "batch_id").distinct().join(stored, "model_id", "left")
+    missing = ~F.coalesce(F.col("before") | (F.col("since") <= F.col("batch_id")), F.lit(False))
+    return {int(r["batch_id"]) for r in used.where(missing).select("batch_id").distinct().collect()}
+
+
+def decide(portions: list[Portion], overlaps: dict[int, set[int]], known: dict[int, bool],
+           barred: set[int] = frozenset()) -> dict[int, bool]:
+    """Walk one table's batches in order and accept or reject each portion.
+
+    `known` has the decisions of earlier runs, which stand. Batches in `barred`
+    are rejected whatever their keys.
     """
-    by_key = {(p.batch_id, p.table): p for p in facts}
-    stored: dict[str, set[int]] = defaultdict(set)
-    for (table, batch), ok in known.items():
+    stored = {batch for batch, ok in known.items() if ok}
+    decisions = {}
+    for p in sorted(portions, key=lambda p: p.batch_id):
+        ok = known.get(p.batch_id)
+        if ok is None:
+            ok = (p.all_valid and not p.repeats_key and p.batch_id not in barred
+                  and not overlaps.get(p.batch_id, set()) & stored)
         if ok:
-            stored[table].add(batch)
-    decisions = []
-    for batch in sorted({p.batch_id for p in facts}):
-        for table in APPEND_ORDER:
-            p = by_key.get((batch, table))
-            if p is None:
-                continue
-            ok = known.get((table, batch))
-            if ok is None:
-                ok = (p.all_valid and not p.repeats_key
-                      and not overlaps[table].get(batch, set()) & stored[table])
-                if table != S.MODELS:
-                    ok = ok and all(stored[S.MODELS].intersection(pattern)
-                                    for pattern in sources[table].get(batch, []))
-            if ok:
-                stored[table].add(batch)
-            decisions.append((batch, table, p.rows_in, ok))
+            stored.add(p.batch_id)
+        decisions[p.batch_id] = ok
     return decisions
 
 
@@ -136,15 +125,23 @@ def plan_appends(raw: dict[str, DataFrame], known: dict[tuple[str, int], bool],
     `stored` has, for tables with any, the keys and batch_id of rows that earlier
     runs appended; `known` has what those runs decided.
     """
-    keys = {}
-    for name in APPEND_ORDER:
+    facts, decided = portion_facts(raw), {}
+    for name in APPEND_ORDER:  # the catalogue comes first
         columns = [*S.SPECS[name].key, "batch_id"]
-        keys[name] = raw[name].select(*columns)
+        keys = raw[name].select(*columns)
         if name in stored:
-            keys[name] = keys[name].unionByName(stored[name].select(*columns))
-    overlaps = {name: key_overlaps(keys[name], S.SPECS[name]) for name in APPEND_ORDER}
-    sources = {name: catalogue_sources(raw[name], keys[S.MODELS]) for name in (S.PRICES, S.SCORES)}
-    return decide(portion_facts(raw), overlaps, sources, known)
+            keys = keys.unionByName(stored[name].select(*columns))
+        before = {batch: ok for (table, batch), ok in known.items() if table == name}
+        if name == S.MODELS:
+            catalogue, barred = keys, set()
+            in_store = {batch for batch, ok in before.items() if ok}
+        else:
+            accepted = {batch for batch, ok in decided[S.MODELS].items() if ok}
+            barred = batches_with_unknown_models(raw[name], catalogue, in_store, accepted)
+        decided[name] = decide([p for p in facts if p.table == name],
+                               key_overlaps(keys, S.SPECS[name]), before, barred)
+    order = sorted(facts, key=lambda p: (p.batch_id, APPEND_ORDER.index(p.table)))
+    return [(p.batch_id, p.table, p.rows_in, decided[p.table][p.batch_id]) for p in order]
 
 
 def accepted_rows(spark: SparkSession, raw: DataFrame, spec: S.TableSpec,

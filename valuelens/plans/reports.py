@@ -54,14 +54,19 @@ def value_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     return A.value_ranking(summary(spark, landing_dir))
 
 
-def value_ranking_history(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The value ranking as it stood at the end of every month, up to the latest load."""
-    t = read_clean(spark, landing_dir)
+def latest_load(spark: SparkSession, landing_dir: str) -> date:
+    """The day of the latest load of scores or prices; the first of all days if there is none."""
     loaded = [read_table(spark, landing_dir, name).agg(F.max("loaded_at")).first()[0]
               for name in (S.SCORES, S.PRICES)]
     latest = max((x for x in loaded if x is not None), default=None)
+    return date(1, 1, 1) if latest is None else latest.date()
+
+
+def value_ranking_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The value ranking as it stood at the end of every month, up to the latest load."""
+    t = read_clean(spark, landing_dir)
     return A.value_ranking_history(t[S.MODELS], t[S.SCORES], t[S.PRICES],
-                                   date(1, 1, 1) if latest is None else latest.date())
+                                   latest_load(spark, landing_dir))
 
 
 def cheaper_substitutes(spark: SparkSession, landing_dir: str) -> DataFrame:

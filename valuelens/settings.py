@@ -31,6 +31,9 @@ DEFAULT_CURRENCY = "USD"
 # A score recorded more than this many days before it landed counts as late.
 LATE_DAYS = 90
 
+# Characters that count as one token where a text's real tokens are unknown.
+CHARS_PER_TOKEN = 4
+
 # A lookup table is broadcast to every task only when it has at most this
 # many rows; larger ones take a shuffle join.
 BROADCAST_ROW_LIMIT = 100_000
