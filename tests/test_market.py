@@ -1,8 +1,13 @@
-"""Workload costs and append decisions on small rows, against plain Python."""
+"""Workload costs, ranking changes and append decisions, against plain Python."""
 
 from datetime import date
 
+import pytest
+
 from valuelens.operators import appends, market
+from valuelens.plans import market as jobs
+from valuelens.plans import reports
+from tests.frames import data_dir, duck
 
 MODELS = "model_id string, context_window_tokens bigint"
 PRICES = ("model_id string, input_cost_per_1m double, output_cost_per_1m double, currency string, "
@@ -46,3 +51,38 @@ def test_models_must_be_stored_before_a_batch_uses_them(spark):
                                   ("nowhere", 7), (None, 8)], schema)
     # Batch 9 was stored by an earlier run, 3 and 5 are accepted now.
     assert appends.batches_with_unknown_models(fact, catalogue, {9}, {3, 5, 9}) == {2, 4, 7, 8}
+
+
+def _summary_before(folder, batch):
+    """{model: (cost, mean score, value score, rank)} of the batches before this one, by DuckDB."""
+    con = duck(folder)
+    for table in ("model_catalog", "score_runs", "price_points"):
+        con.execute(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM "
+                    f"read_parquet('{folder}/{table}.parquet') WHERE batch_id < {batch}")
+    rows = con.sql(f"SELECT model_id, avg_cost_per_1m, avg_benchmark_score, value_score "
+                   f"FROM ({reports.MODEL_SUMMARY_SQL})").fetchall()
+    key = lambda v: -1 if v is None else round(v, 9)
+    return {m: (round(cost, 9), round(score, 9), value, 1 + sum(key(o[3]) > key(value) for o in rows))
+            for m, cost, score, value in rows}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ranking_changes_equal_two_full_builds(spark, folder):
+    path = data_dir(folder)
+    newest = duck(path).sql("SELECT max(batch_id) FROM (SELECT batch_id FROM score_runs UNION ALL "
+                            "SELECT batch_id FROM price_points UNION ALL SELECT batch_id FROM model_catalog)"
+                            ).fetchall()[0][0]
+    old, new = _summary_before(path, newest), _summary_before(path, newest + 1)
+    causes = {(True, True): "both", (True, False): "price", (False, True): "score", (False, False): "others"}
+    want = {}
+    for m in old.keys() | new.keys():
+        a, b = old.get(m), new.get(m)
+        if a is None or b is None:
+            want[m] = (a and a[3], b and b[3], "new" if a is None else "gone")
+        elif (a[0], a[1], a[3]) != (b[0], b[1], b[3]):
+            want[m] = (a[3], b[3], causes[a[0] != b[0], a[1] != b[1]])
+    got = jobs.ranking_changes(spark, path).collect()
+    assert {r.model_id: (r.old_rank, r.new_rank, r.cause) for r in got} == want and len(got) == len(want)
+    for r in got:
+        assert r.old_value_score == pytest.approx(old.get(r.model_id, [None] * 4)[2])
+        assert r.new_value_score == pytest.approx(new.get(r.model_id, [None] * 4)[2])
