@@ -12,7 +12,6 @@ import inspect
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import valuelens
@@ -53,13 +52,20 @@ def rules_digest() -> str:
 def _file_stamps(spark: SparkSession, paths: list[str]) -> list[list]:
     """(path, length, modification time) of every file under the given paths.
 
-    Only the listing is read, never the file contents, so a replaced file
-    with the same name still changes the fingerprint. One job lists all paths.
+    The store's own listing is read, so no Spark job starts. A replaced file with
+    the same name still changes the fingerprint. Names that Spark's readers skip
+    are left out. Fails when a path does not exist.
     """
-    listing = (spark.read.format("binaryFile").load(paths)
-               .select("path", "length", F.col("modificationTime").cast("string"))
-               .collect())
-    return sorted([r[0], int(r[1]), r[2]] for r in listing)
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    stamps = []
+    for name in paths:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                stamps.append([file.getPath().toString(), file.getLen(), file.getModificationTime()])
+    return sorted(stamps)
 
 
 def landing_fingerprint(spark: SparkSession, landing_dir: str) -> str:
