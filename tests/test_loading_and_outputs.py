@@ -230,12 +230,12 @@ def test_appends_are_checked_against_rows_of_other_landings(spark, tmp_path):
 
 
 def test_ranks_take_no_longer_with_many_shuffle_partitions(spark):
-    from valuelens.operators.ranking import _bucket_count, cut_points
+    from valuelens.operators.ranking import _bucket_count
 
     few = spark.range(20_000).selectExpr("cast(id as double) as v")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "10000")
     try:
-        assert cut_points(few, "v", _bucket_count(few)) == []
+        assert _bucket_count(few) == 1
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

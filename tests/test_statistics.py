@@ -52,6 +52,18 @@ def test_global_average_rank_over_many_buckets(spark):
         assert (got[mid] is None) if pd.isna(ar) else math.isclose(got[mid], ar)
 
 
+def test_ranks_over_many_ranges_of_values(spark, monkeypatch):
+    monkeypatch.setattr(R, "ROWS_PER_BUCKET", 5)
+    df, pdf = _frame(spark, 12)
+    few = R.ordered_counts(df, "v", descending=True)
+    want = pdf["v"].rank(method="min", ascending=False, na_option="bottom") - 1
+    assert {(r["v"], r["_before"]) for r in few.collect()} == {
+        (None if pd.isna(v) else v, int(n)) for v, n in zip(pdf["v"], want)}
+    test_rank_desc_equals_pandas_min_rank(spark, 13)
+    test_average_rank_equals_pandas_average_rank(spark, 14)
+    test_order_statistics_equal_numpy_linear_percentiles(spark, 15)
+
+
 @pytest.mark.parametrize("seed", [6, 7])
 def test_order_statistics_equal_numpy_linear_percentiles(spark, seed):
     df, pdf = _frame(spark, seed)
@@ -194,6 +206,22 @@ def test_block_sums_equal_the_drawn_rows_across_many_blocks(spark):
     assert (per_rep["count"] == n).all() and (per_rep["nunique"] == n).all()
 
 
+def test_blocks_share_all_draws_of_a_replicate():
+    from valuelens.operators import bootstrap as BS
+    n, size = 1003, 10
+    blocks = [BS.block_draws(b, n, 300, 5, size) for b in range(101)]
+    draws = np.array([d for d, _ in blocks])
+    assert (draws.sum(axis=0) == n).all()
+    assert (np.array([first for _, first in blocks]) == np.cumsum(draws, axis=0) - draws).all()
+    # Ten draws a block are expected, and three in the last one, which has three rows.
+    assert abs(draws[:-1].mean() - 10) < 0.2 and abs(draws[-1].mean() - 3) < 0.5
+    assert abs(draws[:-1].var() - 10) < 0.6
+    # More replicates leave the first ones as they are.
+    assert (BS.block_draws(40, n, 7, 5, size)[0] == draws[40][:7]).all()
+    # The work for one block follows the depth of the tree, also for a trillion rows.
+    assert BS.block_draws(123_456_789, 10 ** 12, 200, 5)[0].mean() == pytest.approx(4096, rel=0.02)
+
+
 def test_draw_counts_are_uniform_over_rows(spark):
     from valuelens.operators import bootstrap as BS
     scores, _, _, n = _scores(spark)

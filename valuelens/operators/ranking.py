@@ -5,13 +5,13 @@ global rank is built differently here:
 
 1. Count rows per distinct value (and group); map-side combine folds a value
    held by a third of all rows into one row per task.
-2. Cut the value axis at approximate quantiles, fixed as literals, giving
-   buckets of similar size; nulls get a last bucket of their own.
+2. Partition the distinct values by range, so that each partition is a bucket
+   of neighbouring values.
 3. Rank within (group, bucket) with a window, and add the number of rows in
    earlier buckets of the group, taken from per-bucket totals.
 
-Equal values always share a bucket, so the result is exact although the cut
-points are approximate.
+Equal values always share a bucket, so the result is exact although Spark
+finds the ranges from a sample. The plan is the same for any number of buckets.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from valuelens.operators.lookup import join_lookup
 
-#: Rows that one task sorts for an exact rank.
+#: Rows, or distinct values, that one task sorts for an exact rank.
 ROWS_PER_BUCKET = 500_000
 
 
@@ -43,29 +43,16 @@ def _bucket_count(df: DataFrame) -> int:
     return max(1, math.ceil(df.count() / ROWS_PER_BUCKET))
 
 
-def cut_points(df: DataFrame, value: str, buckets: int) -> list[float]:
-    """Sorted distinct approximate quantiles splitting the non-null values into buckets."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.where(F.col(value).isNotNull()).approxQuantile(value, probs, 1.0 / (4 * buckets))
-    return sorted({float(c) for c in cuts if c is not None})
+def _in_buckets(counts: DataFrame, order: Column, buckets: int) -> DataFrame:
+    """`counts` with a `_bucket` that grows along `order`.
 
-
-def _cuts_below(v: Column, cuts: Sequence[float], lo: int, hi: int) -> Column:
-    """Number of cuts < v, as a binary search over cuts[lo:hi] (plus lo)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v > F.lit(cuts[mid]), _cuts_below(v, cuts, mid + 1, hi)).otherwise(
-        _cuts_below(v, cuts, lo, mid))
-
-
-def bucket_of(v: Column, cuts: Sequence[float], descending: bool) -> Column:
-    """Bucket index that grows along the sort order; nulls sort last."""
-    below = _cuts_below(v, cuts, 0, len(cuts))
-    idx = F.lit(len(cuts)) - below if descending else below
-    return F.when(v.isNull(), F.lit(len(cuts) + 1)).otherwise(idx)
+    The ranges may differ when Spark works them out again, so the rows are
+    written once with their buckets.
+    """
+    if buckets == 1:
+        return counts.withColumn("_bucket", F.lit(0))
+    ranged = counts.repartitionByRange(buckets, order)
+    return materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
 
 
 def ordered_counts(df: DataFrame, value: str, by: Sequence[str] = (), descending: bool = False,
@@ -77,21 +64,22 @@ def ordered_counts(df: DataFrame, value: str, by: Sequence[str] = (), descending
     """
     by = list(by)
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    cuts = cut_points(counts, value, _bucket_count(df) if buckets is None else buckets)
-    counts = counts.withColumn("_bucket", bucket_of(F.col(value), cuts, descending))
+    if buckets is None:
+        # Few rows have few distinct values, which then need no count of their own.
+        buckets = 1 if _bucket_count(df) == 1 else _bucket_count(counts)
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    counts = _in_buckets(counts, order, buckets)
 
     totals = counts.groupBy(*by, "_bucket").agg(F.sum("_n").alias("_tot"))
     ahead = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket",
                             F.coalesce(F.sum("_tot").over(ahead), F.lit(0)).alias("_off"))
 
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     inside = (Window.partitionBy(*by, "_bucket").orderBy(order)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = counts.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    # Without groups the offsets have at most len(cuts) + 2 rows.
-    limit = len(cuts) + 2 if not by else None
-    joined = join_lookup(local, offsets, [*by, "_bucket"], limit=limit)
+    # Without groups there is one offset for each bucket.
+    joined = join_lookup(local, offsets, [*by, "_bucket"], limit=None if by else buckets)
     return joined.select(*by, value, "_n", (F.col("_off") + F.col("_local")).alias("_before"))
 
 
@@ -198,8 +186,3 @@ def dense_index(df: DataFrame, key: Sequence[str], name: str, buckets: int | Non
     return (join_lookup(numbered, offsets, "_hb", limit=buckets)
             .withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint"))
             .drop("_hb", "_off", "_rn"))
-
-
-def top_k_with_ties(df: DataFrame, rank_col: str, k: int) -> DataFrame:
-    """Rows ranked k or better; ties are kept, so a group may exceed k rows."""
-    return df.where(F.col(rank_col) <= F.lit(k))

@@ -62,11 +62,6 @@ PRICE_POINTS_SCHEMA = _struct(
 SUITE_CATEGORIES_SCHEMA = _struct("benchmark_name string, category string")
 TIER_BOUNDS_SCHEMA = _struct("tier string, max_cost_per_1m double, tier_order bigint")
 
-QUARANTINE_SCHEMA = _struct(
-    "table_name string, outcome string, row_key string, model_id string, "
-    "batch_id bigint, loaded_at timestamp_ntz, original string"
-)
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -91,16 +86,6 @@ class TableSpec:
         """Business columns outside the natural key."""
         return tuple(c for c in self.business_columns if c not in self.key)
 
-    def clean_schema(self) -> T.StructType:
-        """The clean table: business columns with the date parsed, then load columns."""
-        fields = []
-        for f in self.schema.fields:
-            if f.name == self.date_column:
-                fields.append(T.StructField(f.name, T.DateType(), True))
-            else:
-                fields.append(T.StructField(f.name, f.dataType, True))
-        return T.StructType(fields)
-
 
 # The loader's rules: context and throughput above 0, scores 0 to 100, costs
 # at least 0, and the suite exactly one of the four benchmark suites.
