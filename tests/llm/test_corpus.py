@@ -5,6 +5,7 @@ All texts and pages here are made up for the tests.
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -303,6 +304,53 @@ def test_a_key_phrase_alone_is_no_notice(spark):
     assert found[1].score > 0.99 and 0 < found[2].score < license_scan.MIN_SCORE
 
 
+def test_a_notice_in_every_text_keeps_its_label(spark):
+    template, _ = license_scan.TEMPLATES["bsd"]
+    rows = [(k, f"{prose(k, 20)}. {template.capitalize()}: {prose(k + 50, 20)}") for k in range(6)]
+    found = license_scan.scan(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r.labels for r in found} == {"bsd"} and min(r.score for r in found) > 0.99
+
+
+def test_licence_scores_equal_every_alignment_of_every_template(spark):
+    rng = random.Random(7)
+    # Made-up licences, one of them as long as a full licence text.
+    notices = [("long", prose(70, 2000), prose(70, 3)), ("short", "Do as you please.", "as you please"),
+               ("long", prose(71, 40), prose(71, 2)), ("none", "", "x"), ("null", None, "x"), (None, "a b", "a b")]
+    texts = []
+    for k in range(40):
+        words = rng.choice(notices[:3])[1].split()
+        for _ in range(int(len(words) * rng.choice([0, 0.2, 0.4, 0.5]))):
+            words[rng.randrange(3, len(words)) if len(words) > 4 else 0] = rng.choice(["please", "other"])
+        texts.append(f"{prose(k, rng.randrange(30))} {' '.join(words)} {prose(k + 99, 9)}")
+    rows = [*enumerate(texts), (None, None), (99, ""), (99, "do as you please " * 2)]
+    frame = spark.createDataFrame(notices, "label string, template string, phrase string")
+    got = sorted(((r.id, r.labels, r.score) for r in license_scan.scan(
+        spark.createDataFrame(rows, "id long, text string"), frame).collect()), key=repr)
+
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+    sets = [set(split(t)) for _, t in rows]
+    weight = lambda w: 1 + math.log((len(rows) + 1) / (sum(w in s for s in sets) + 1))
+    known = [(label, split(t), " ".join(split(p))) for label, t, p in notices[:3]]
+    weights = {w: weight(w) for _, t, _ in known for w in t}
+    want = []
+    for i, text in rows:
+        words, labels, best = split(text), set(), 0.0
+        for label, template, phrase in known:
+            if f" {phrase} " in f" {' '.join(words)} ":
+                total = sum(weights[w] for w in template)
+                share = max(sum(weights[w] for k, w in enumerate(template)
+                                if 0 <= s + k < len(words) and words[s + k] == w) / total
+                            for s in range(-len(template), len(words)))
+                labels |= {label} if share >= license_scan.MIN_SCORE else set()
+                best = max(best, share)
+        want.append((i, ",".join(sorted(labels)), best))
+    want.sort(key=repr)
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    # Below the least score, alignments without a rare word need not be looked at.
+    fits = [(g[2], w[2]) for g, w in zip(got, want) if w[2] >= license_scan.MIN_SCORE]
+    assert all(math.isclose(g, w) for g, w in fits) and 5 < len(fits) < len(want) - 5
+
+
 def test_repeated_paragraphs(docs):
     found = paragraph_dedup.repeated_paragraphs(docs.filter("doc_id <> 12")).collect()
     assert {(r.id, r.paragraph, r.removed) for r in found} == {

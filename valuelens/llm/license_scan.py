@@ -1,8 +1,10 @@
-"""Licence notices in texts, found through the rare words of licence templates."""
+"""Licence notices in texts, found through an index of their rare words and those words' places."""
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,8 +47,6 @@ TEMPLATES = {
     "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0",
                 "mozilla public license"),
 }
-#: A template's words that are looked up: so many of its rarest.
-LOOKED_UP = 3
 #: Share of a template's weight that must stand at the right places.
 MIN_SCORE = 0.6
 
@@ -54,9 +54,13 @@ _WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _plain(text: Column) -> Column:
+    """The text's words in lower case, with one space between them."""
+    return F.btrim(F.regexp_replace(F.translate(text, _UPPER, _LOWER), _WORD_BREAK, " "))
+
+
 def _words(text: Column) -> Column:
-    plain = F.regexp_replace(F.translate(text, _UPPER, _LOWER), _WORD_BREAK, " ")
-    return F.split(F.btrim(plain), " ")
+    return F.split(_plain(text), " ")
 
 
 def _places(phrase: str) -> Column:
@@ -66,88 +70,120 @@ def _places(phrase: str) -> Column:
                                (F.get("words", i + k) == w for k, w in enumerate(rest, 1)),
                                F.lit(True))
     spots = F.transform("words", lambda w, i: F.when((w == first) & follows(i), i))
-    return F.when(F.array_contains("words", first), F.filter(spots, lambda i: i.isNotNull())) \
-        .otherwise(F.array().cast("array<int>"))
+    both = F.array_contains("words", first) & F.array_contains("words", phrase.split()[-1])
+    return F.when(both, F.array_compact(spots)).otherwise(F.array().cast("array<int>"))
 
 
-def word_weights(texts: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of each template word over `texts` (with words).
+def word_weights(texts: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+    """Weight of each word of the vocabulary: 1, and more the fewer of `texts` have it.
 
-    There are as many results as the templates have words, however many texts.
+    There are as many results as the vocabulary has words, however many texts.
     """
-    vocabulary = sorted({w for t, _ in TEMPLATES.values() for w in t.split()})
-    seen = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
+    seen = F.array_intersect("words", _data(vocabulary, "array<string>"))
     # The empty word counts all texts.
     counts = dict(texts.select(F.explode(F.concat(seen, F.array(F.lit("")))).alias("word"))
                   .groupBy("word").count().collect())
     total = counts.get("", 0)
-    return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
+    return {w: 1 + math.log((total + 1) / (counts.get(w, 0) + 1)) for w in vocabulary}
 
 
-def _rarest(template: str, weights: dict[str, float]) -> list[str]:
-    """The template's words that are looked up."""
-    return sorted(set(template.split()), key=lambda w: (-weights[w], w))[:LOOKED_UP]
+def _data(value: object, kind: str) -> Column:
+    """A constant of any size as one literal."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _template_score(name: str, weights: dict[str, float]) -> Column:
-    """Highest share of the template's weight that stands at one alignment in `words`.
+def rare_words(template: list[str], weights: dict[str, float]) -> list[str]:
+    """The rarest words of a template, without which less than MIN_SCORE of its weight is left.
 
-    Alignments come from the template's rarest words: each place of such a word in
-    the text, less its place in the template. The key phrase must stand in the text.
+    A text that fits the template therefore has at least one of them in its place.
     """
-    template, phrase = TEMPLATES[name]
-    words = template.split()
-    total = sum(weights[w] for w in words) or 1.0
-    looked_up = _rarest(template, weights)
-    rare = [k for k, w in enumerate(words) if w in looked_up]
-
-    def alignments(k: int) -> Column:
-        return F.transform(F.filter("rare", lambda r: r["w"] == words[k]), lambda r: r["i"] - k)
-
-    starts = F.array_distinct(F.flatten(F.array(*map(alignments, rare))))
-    fit = lambda s: sum((F.when(F.get("words", F.when(s + k >= 0, s + k)) == w,
-                                F.lit(weights[w] / total)).otherwise(0.0)
-                         for k, w in enumerate(words)), F.lit(0.0))
-    best = F.array_max(F.transform(starts, fit))
-    return F.when(F.size(_places(phrase)) > 0, F.least(F.lit(1.0), F.coalesce(best, F.lit(0.0))))
-
-
-def scan(docs: DataFrame) -> DataFrame:
+    times, rare = Counter(template), []
+    total = left = sum(weights[w] for w in template)
+    for word in sorted(times, key=lambda w: (-weights[w], w)):
+        if left < MIN_SCORE * total - 1e-9:
+            break
+        rare.append(word)
+        left -= times[word] * weights[word]
+    return rare
+
+
+def _fits(texts: DataFrame, templates: list[tuple[str, list[str], str]],
+          weights: dict[str, float]) -> DataFrame:
+    """`texts` with `fits`: an array of (t, share), for each template t and place it may stand at."""
+    postings: dict[str, list[dict[str, int]]] = {}
+    notices = []
+    for t, (_, words, phrase) in enumerate(templates):
+        total, rare = sum(weights[w] for w in words), set(rare_words(words, weights))
+        notices.append({"phrase": f" {phrase} ", "words": [
+            {"w": w, "share": weights[w] / total} for w in words]})
+        for k, word in enumerate(words):
+            if word in rare:
+                postings.setdefault(word, []).append({"t": t, "k": k})
+    index = _data(postings, "map<string, array<struct<t: int, k: int>>>")
+    notice = _data(notices, "array<struct<phrase: string, words: array<struct<w: string, share: double>>>>")
+    rarest_first = sorted(postings, key=lambda w: (-weights[w], w))
+
+    starts = lambda i: F.transform(index[F.get("words", i)], lambda p: F.struct(
+        p["t"].alias("t"), (i - p["k"]).alias("start")))
+    in_place = lambda start: lambda x, k: F.when(F.get("words", start + k) == x["w"], x["share"])
+    share = lambda s: F.aggregate(
+        F.array_compact(F.transform(notice[s["t"]]["words"], in_place(s["start"]))), F.lit(0.0),
+        lambda a, x: a + x)
+    return (texts
+            .withColumn("rare", F.array_intersect(_data(rarest_first, "array<string>"), "words"))
+            .withColumn("spots", F.when(F.size("rare") > 0, F.array_compact(F.transform(
+                "words", lambda w, i: F.when(F.array_contains("rare", w), i)))))
+            .withColumn("starts", F.array_distinct(F.flatten(F.transform("spots", starts))))
+            .withColumn("named", F.filter(
+                F.array_distinct(F.transform("starts", lambda s: s["t"])),
+                lambda t: F.contains("plain", notice[t]["phrase"])))
+            .withColumn("fits", F.transform(
+                F.filter("starts", lambda s: F.array_contains("named", s["t"])),
+                lambda s: F.struct(s["t"].alias("t"), F.least(F.lit(1.0), share(s)).alias("share")))))
+
+
+def scan(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """(id, n_words, n_base, first_word, last_word, base_labels, labels, score) per text.
 
     Base labels come from PHRASES, with the number of places where one stands and
-    the first and last of them. The other labels are those of TEMPLATES whose
-    words fit the text at one alignment with a score of MIN_SCORE or more; each
-    word counts by its rarity in `docs`. The score is the best fit, or 1 if a
-    phrase was found, or else 0.
+    the first and last of them. The other labels are those of the templates whose
+    words fit the text at one alignment with a score of MIN_SCORE or more, and whose
+    key phrase stands in the text. Each word counts by its rarity in `docs`, and at
+    least by 1. The score is the best fit, or 1 if a phrase was found, or else 0.
+
+    An index lists where each template's rarest words stand in it. A text's words are
+    looked up there, and each place found gives an alignment of text and template.
 
     `docs` has id and text. A null text has no words. Every row is returned, also
-    with a null or repeated id.
+    with a null or repeated id. `notices` has label, template and phrase, such as whole
+    licence texts with a phrase that must stand in them; without it, TEMPLATES are
+    used. It is small enough for every task to hold. Its rows with a null, or without
+    words in the template or phrase, find nothing.
     """
-    split = docs.select("id", _words(F.coalesce("text", F.lit(""))).alias("words"))
-    sized = split.select("id", "words", F.when(F.get("words", F.lit(0)) == "", 0)
-                         .otherwise(F.size("words")).cast("long").alias("n_words"))
-    weights = word_weights(split)
-    # Only texts with one of the looked-up words need their positions.
-    wanted = sorted({w for t, _ in TEMPLATES.values() for w in _rarest(t, weights)})
-    named = sorted({w for p in PHRASES for w in p.split()[-1:]})
-    looked = F.arrays_overlap("words", F.array(*map(F.lit, sorted({*wanted, *named}))))
-    placed = sized.withColumn("rare", F.when(looked, F.filter(
-        F.transform("words", lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
-        lambda r: r["w"].isin(wanted))))
-    places = {p: F.when(F.col("rare").isNotNull(), _places(p)) for p in PHRASES}
-    found = placed.select(
-        "id", "n_words", *(F.coalesce(c, F.array().cast("array<int>")).alias(f"p{k}")
-                           for k, c in enumerate(places.values())),
-        *(F.when(F.col("rare").isNotNull(), _template_score(t, weights)).alias(f"t{k}")
-          for k, t in enumerate(TEMPLATES)))
+    if notices is None:
+        notices = docs.sparkSession.createDataFrame(
+            [(label, *texts) for label, texts in TEMPLATES.items()],
+            "label string, template string, phrase string")
+    templates = [(r.label, r.words, " ".join(r.phrase)) for r in notices.select(
+        "label", _words(F.col("template")).alias("words"), _words(F.col("phrase")).alias("phrase"))
+        .dropna().collect() if r.words[0] and r.phrase[0]]
+
+    plain = docs.select("id", F.concat(F.lit(" "), _plain(F.coalesce("text", F.lit(""))),
+                                       F.lit(" ")).alias("plain"))
+    split = plain.withColumn("words", F.split(F.btrim("plain"), " "))
+    weights = word_weights(split, sorted({w for _, words, _ in templates for w in words}))
+    n_words = F.when(F.get("words", F.lit(0)) == "", 0).otherwise(F.size("words")).cast("long")
+    found = _fits(split, templates, weights).select(
+        "id", "fits", n_words.alias("n_words"),
+        *(_places(p).alias(f"p{k}") for k, p in enumerate(PHRASES)))
     spots = F.concat(*(F.col(f"p{k}") for k in range(len(PHRASES))))
     base = F.array_compact(F.array(*(F.when(F.size(f"p{k}") > 0, F.lit(label))
                                      for k, label in enumerate(PHRASES.values()))))
-    more = F.array_compact(F.array(*(F.when(F.col(f"t{k}") >= MIN_SCORE, F.lit(label))
-                                     for k, label in enumerate(TEMPLATES))))
+    names = _data([label for label, _, _ in templates], "array<string>")
+    more = F.coalesce(F.transform(F.filter("fits", lambda f: f["share"] >= MIN_SCORE),
+                                  lambda f: names[f["t"]]), F.array().cast("array<string>"))
     text = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    best = F.greatest(F.lit(0.0), *(F.col(f"t{k}") for k in range(len(TEMPLATES))))
+    best = F.coalesce(F.array_max(F.transform("fits", lambda f: f["share"])), F.lit(0.0))
     return found.select(
         "id", "n_words", F.size(spots).cast("long").alias("n_base"),
         F.array_min(spots).cast("long").alias("first_word"),
