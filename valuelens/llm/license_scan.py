@@ -161,12 +161,11 @@ def scan(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     words in the template or phrase, find nothing.
     """
     if notices is None:
-        notices = docs.sparkSession.createDataFrame(
-            [(label, *texts) for label, texts in TEMPLATES.items()],
-            "label string, template string, phrase string")
-    templates = [(r.label, r.words, " ".join(r.phrase)) for r in notices.select(
-        "label", _words(F.col("template")).alias("words"), _words(F.col("phrase")).alias("phrase"))
-        .dropna().collect() if r.words[0] and r.phrase[0]]
+        templates = [(label, t.split(), phrase) for label, (t, phrase) in TEMPLATES.items()]
+    else:
+        templates = [(r.label, r.words, " ".join(r.phrase)) for r in notices.select(
+            "label", _words(F.col("template")).alias("words"), _words(F.col("phrase")).alias("phrase"))
+            .dropna().collect() if r.words[0] and r.phrase[0]]
 
     plain = docs.select("id", F.concat(F.lit(" "), _plain(F.coalesce("text", F.lit(""))),
                                        F.lit(" ")).alias("plain"))
