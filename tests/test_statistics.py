@@ -206,6 +206,14 @@ def test_block_sums_equal_the_drawn_rows_across_many_blocks(spark):
     assert (per_rep["count"] == n).all() and (per_rep["nunique"] == n).all()
 
 
+def test_sums_grow_with_models_and_not_with_draws(spark, monkeypatch):
+    from valuelens.operators import bootstrap as BS
+    monkeypatch.setattr(BS, "INDEX_BUCKET_ROWS", 10)
+    scores, _, _, n = _scores(spark)
+    blocks = math.ceil(n / 8)
+    assert BS.drawn_sums(spark, scores, 50, seed=2, block_rows=8).count() < 6 + blocks
+
+
 def test_blocks_share_all_draws_of_a_replicate():
     from valuelens.operators import bootstrap as BS
     n, size = 1003, 10
