@@ -214,6 +214,16 @@ def test_sums_grow_with_models_and_not_with_draws(spark, monkeypatch):
     assert BS.drawn_sums(spark, scores, 50, seed=2, block_rows=8).count() < 6 + blocks
 
 
+def test_rank_correlation_over_many_ranges_of_values(spark, monkeypatch):
+    scores, summary, _, _ = _scores(spark)
+    tied = summary.withColumn("avg_cost_per_1m", summary["avg_cost_per_1m"] * 0 + 2)
+    for base in (summary, tied):
+        want = sorted(ST.bootstrap_spearman(spark, scores, base, 12, seed=5).collect())
+        with monkeypatch.context() as patch:
+            patch.setattr(ST, "ROWS_PER_BUCKET", 5)
+            assert sorted(ST.bootstrap_spearman(spark, scores, base, 12, seed=5).collect()) == want
+
+
 def test_blocks_share_all_draws_of_a_replicate():
     from valuelens.operators import bootstrap as BS
     n, size = 1003, 10
