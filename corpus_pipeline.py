@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valuelens.llm import decontamination, jaccard_join, mixing, quality, sharding, tables
 
+#: Column that carries the order of the mix to the shards.
+MIX_SLOT = "mix_slot"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -28,13 +31,16 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sort all documents so that every stretch has the sources' target weights."""
-    return mixing.mixed(docs)
+    """Sort all documents so that every stretch has the sources' target weights, and keep their slots."""
+    return mixing.mixed(docs, slot=MIX_SLOT)
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's shard, and keep the order of the mix inside it."""
-    return sharding.sharded(docs)
+    """Add each document's shard, and keep the order that the mix gave them inside it.
+
+    Documents that have not been mixed before are mixed here.
+    """
+    return sharding.sharded(docs, slot=MIX_SLOT if MIX_SLOT in docs.columns else None)
 
 
 STAGES = [

@@ -283,6 +283,20 @@ def test_shards_keep_the_order_of_the_mix(spark, monkeypatch):
     assert all(ids == sorted(ids, key=order.index) for ids in shards.values())
 
 
+def test_shards_take_the_order_that_the_mix_left(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_BYTES", 200)
+    docs = spark.createDataFrame([(k, "x" * 40, "ab"[k % 3 == 0]) for k in range(300)],
+                                 "doc_id long, text string, source string")
+    mix = corpus_pipeline.mix_sources(spark, docs, "")
+    # Turned round, the order can only come from the stage before.
+    turned = mix.withColumn(corpus_pipeline.MIX_SLOT, -mix[corpus_pipeline.MIX_SLOT])
+    slots = {r.doc_id: r[corpus_pipeline.MIX_SLOT] for r in turned.collect()}
+    got = corpus_pipeline.cut_shards(spark, turned, "")
+    ids = [r.doc_id for r in got.collect()]
+    assert got.columns == [*docs.columns, "shard"]
+    assert ids == sorted(slots, key=lambda k: (slots[k], k))
+
+
 def test_licence_notices(docs):
     rows = {r.id: r for r in license_scan.scan(docs.select(F.col("doc_id").alias("id"), "text"))
             .collect()}
@@ -396,5 +410,6 @@ def test_pipeline_stages_take_odd_and_empty_tables(docs, spark, tmp_path):
     for rows in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
             out = stage(spark, rows, str(tmp_path))
-            assert out.columns == docs.columns or name == "sharding"
+            slot = [corpus_pipeline.MIX_SLOT] if name == "source mixing" else []
+            assert out.columns == docs.columns + slot or name == "sharding"
             assert out.count() <= rows.count()

@@ -191,6 +191,8 @@ def slotted(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFra
     return place(own, weights).select("slot", "doc_id", "row")
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """All rows of `docs`, sorted into the order of the mix."""
-    return slotted(docs, weights).orderBy("slot", "doc_id").select("row.*")
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None,
+          slot: str | None = None) -> DataFrame:
+    """All rows of `docs`, sorted into the order of the mix, with their slot in a column `slot` if named."""
+    kept = [] if slot is None else [F.col("slot").alias(slot)]
+    return slotted(docs, weights).orderBy("slot", "doc_id").select("row.*", *kept)

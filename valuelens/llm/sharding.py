@@ -74,14 +74,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded(docs: DataFrame, limit: int = SHARD_BYTES,
-            weights: dict[str, float] | None = None) -> DataFrame:
+            weights: dict[str, float] | None = None, slot: str | None = None) -> DataFrame:
     """The rows of `docs` with their shard, each shard's rows together in the order of the mix.
 
-    `weights` are those that `mixing.mixed` takes. An own column `shard` is replaced.
+    `slot` names the column in which `mixing.mixed` left that order, and is dropped.
+    Without it, the mix is worked out here from `weights`. An own column `shard` is replaced.
     """
     shards = assign(docs, limit).select(F.col("doc_id").alias("__sharded"), "shard").distinct()
-    # The slots depend on the rows alone, so they are those of the whole corpus's mix.
-    own = mixing.slotted(docs.drop("shard"), weights)
+    if slot is None:
+        own = mixing.slotted(docs.drop("shard"), weights)
+    else:
+        own = docs.select(F.col(slot).alias("slot"), "doc_id", F.struct(
+            *[c for c in docs.columns if c not in ("shard", slot)]).alias("row"))
     return (own.join(shards, own["doc_id"].eqNullSafe(shards["__sharded"]))
             .repartition("shard").sortWithinPartitions("shard", "slot", "doc_id")
             .select("row.*", "shard"))
