@@ -63,6 +63,17 @@ def test_store_shows_a_table_only_once_committed(spark):
     assert sorted(store.current()) == ["t"]
 
 
+def test_commits_start_no_spark_job(spark):
+    store = TableStore.for_source(spark, "made-up/source", "jobless")
+    spark.sparkContext.setJobGroup("commit", "")
+    store.commit("run-1", {"t": "made-up/path"}, "print")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("commit")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs and store.current() == {"t": ("made-up/path", "run-1", "print")}
+    with pytest.raises(FileExistsError):
+        store.commit("run-1", {})
+
+
 def test_reload_refuses_landings_that_break_rules(spark):
     store = TableStore(spark, _fresh(spark, "reload-dirty"))
     result = loading.table_reload(spark, data_dir("odd"), store)
