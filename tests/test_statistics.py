@@ -224,6 +224,14 @@ def test_rank_correlation_over_many_ranges_of_values(spark, monkeypatch):
             assert sorted(ST.bootstrap_spearman(spark, scores, base, 12, seed=5).collect()) == want
 
 
+def test_highest_values_of_each_replicate(spark):
+    from valuelens.operators import bootstrap as BS
+    models = spark.createDataFrame([([1.0, None],), ([3.0, 2.0],), ([2.0, 5.0],), ([0.5, 1.0],)],
+                                   "values array<double>").coalesce(1)
+    assert sorted(map(tuple, BS.highest_values(models, 2).collect())) == [
+        (0, 2.0), (0, 3.0), (1, 2.0), (1, 5.0)]
+
+
 def test_blocks_share_all_draws_of_a_replicate():
     from valuelens.operators import bootstrap as BS
     n, size = 1003, 10
