@@ -6,7 +6,9 @@ import pytest
 
 from valuelens import schema as S
 from valuelens import settings
+from valuelens.functions import parse_iso_date
 from valuelens.operators import cleaning
+from valuelens.sources.store import TableStore
 
 MONDAY, TUESDAY = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
 
@@ -54,3 +56,15 @@ def test_landing_rows_are_shuffled_once(spark):
     known = spark.createDataFrame([("big",)], "model_id string")
     plan = cleaning.decided_rows(raw, S.SCORE_SPEC, known)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_only_whole_calendar_dates_are_parsed(spark):
+    texts = ["2024-02-29", "9999-12-31", "2023-02-29", "2024-13-01", "0000-01-01", "2024-1-7", " 2024-06-01",
+             "2024-06-01\n", "2024-06-01T00:00:00", "2024/05/13", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t").alias("d")).collect()
+    assert [r.d for r in rows] == [dt.date(2024, 2, 29), dt.date(9999, 12, 31), *[None] * 10]
+
+
+def test_stored_tables_take_little_space(spark, tmp_path):
+    path = TableStore(spark, str(tmp_path)).stage("numbers", spark.range(10), "run")
+    assert all(".zstd." in file for file in spark.read.parquet(path).inputFiles())
