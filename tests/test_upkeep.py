@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.frames import TABLES, assert_same_rows, data_dir, duck
 from valuelens import schema as S
-from valuelens.operators import stats, substitutes
+from valuelens import settings
+from valuelens.operators import lookup, stats, substitutes
 from valuelens.plans import refresh, upkeep
 from valuelens.sources.landing import read_landings, table_path
 from valuelens.sources.store import TableStore, new_run_id
@@ -84,6 +85,18 @@ def test_batches_that_were_missed_are_caught_up(spark, tmp_path):
             assert_same_rows(store.read(name).collect(), clean[name].collect())
 
 
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_only_rows_with_marked_keys_are_compared(spark, monkeypatch, words):
+    monkeypatch.setattr(settings, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(lookup, "KEY_WORDS", words)
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("k"), "id")
+    keys = rows.where("id % 10 = 0").select("k")
+    for how, wanted in (("left_semi", range(0, 1000, 10)), ("left_anti", [n for n in range(1000) if n % 10])):
+        found = lookup.join_keys(rows, keys, ["k"], F.col("k"), how)
+        assert sorted(r["id"] for r in found.collect()) == list(wanted)
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def form(text):
     return unicodedata.normalize("NFC", text).strip(" ").lower()
 
