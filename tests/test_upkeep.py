@@ -1,5 +1,6 @@
 """Batch-wise upkeep, text repair and bootstrap intervals against full builds and plain Python."""
 
+import datetime as dt
 import unicodedata
 
 import duckdb
@@ -97,6 +98,31 @@ def test_only_rows_with_marked_keys_are_compared(spark, monkeypatch, words):
         assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_batch_taken_back_leaves_what_earlier_batches_give(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(settings, "BROADCAST_ROW_LIMIT", 0)
+    at = [None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)]
+    model = lambda name, speed, batch: (name, "Maker", name, "1", "2023-01-01", 1000, speed, batch, at[batch])
+    score = lambda name, value, batch, day="2023-05-01": (
+        name, "MMLU", value, "https://example.org", day, batch, at[batch])
+    price = lambda name, cost, batch: (name, cost, cost, "USD", "2023-05-01", "https://example.org", batch, at[batch])
+    raw = {
+        S.MODELS: spark.createDataFrame([model("a", 1.0, 1), model("a", 2.0, 2), model("new", 1.0, 2),
+                                         model("b", 1.0, 1), model("b", -1.0, 2)], S.MODEL_CATALOG_SCHEMA),
+        S.SCORES: spark.createDataFrame([
+            score("a", 10.0, 1), score("a", 20.0, 2), score("new", 30.0, 1), score("b", 40.0, 1), score("b", 40.0, 2),
+            score("a", 130.0, 1), score("a", 130.0, 2), score("b", 5.0, 2, "2023-06-01")], S.SCORE_RUNS_SCHEMA),
+        S.PRICES: spark.createDataFrame([price("a", 1.0, 1), price("a", 1.0, 2), price("new", 2.0, 1)],
+                                        S.PRICE_POINTS_SCHEMA)}
+    stores = [TableStore(spark, f"{tmp_path}/{name}") for name in ("all", "back", "earlier")]
+    for store, last in ((stores[0], 2), (stores[2], 1)):
+        run = new_run_id()
+        store.commit(run, refresh.stage_clean(store, upkeep._upto(raw, last), run))
+    upkeep.apply_batches(stores[1], raw, 2, 1, "", stores[0])
+    for name in (*CLEAN_SQL, refresh.QUARANTINE):
+        back, earlier = (sorted(map(str, store.read(name).collect())) for store in stores[1:])
+        assert back == earlier and back
+
+
 def form(text):
     return unicodedata.normalize("NFC", text).strip(" ").lower()
 
