@@ -115,7 +115,9 @@ def test_appends_store_exactly_the_accepted_rows_once(spark):
 def test_surrogate_ids_are_distinct_and_stable(spark):
     root = _fresh(spark, "ids")
     store = TableStore(spark, root)
-    first = loading.surrogate_ids(spark, data_dir("sf0.001"), store).collect()
+    numbered = loading.surrogate_ids(spark, data_dir("sf0.001"), store)
+    assert "Join" not in numbered._jdf.queryExecution().executedPlan().toString()  # all rows are new
+    first = numbered.collect()
     for table in (S.SCORES, S.PRICES):
         ids = [r["id"] for r in first if r["table_name"] == table]
         assert len(ids) == len(set(ids)) and min(ids) == 1

@@ -176,7 +176,7 @@ def surrogate_ids(spark: SparkSession, landing_dir: str, store: TableStore | Non
     for spec in (S.SCORE_SPEC, S.PRICE_SPEC):
         parts = [path for name, (path, _, _) in current.items() if name.startswith(f"{spec.name}/")]
         rows = clean[spec.name].withColumn("row_key", key_text(spec.key))
-        top = 0
+        top, first = 0, not parts
         if parts:
             stored = spark.read.parquet(*parts)
             top = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
@@ -186,9 +186,11 @@ def surrogate_ids(spark: SparkSession, landing_dir: str, store: TableStore | Non
             path = store.stage(spec.name, numbered, run_id)
             paths[f"{spec.name}/{run_id}"] = path
             parts.append(path)
-        known = clean[spec.name].select(key_text(spec.key).alias("row_key"))
-        out.append(spark.read.parquet(*parts).join(known, "row_key", "left_semi").select(
-            F.lit(spec.name).alias("table_name"), "row_key", "id"))
+        numbered = spark.read.parquet(*parts)
+        if not first:  # rows stored earlier may be clean no longer
+            known = clean[spec.name].select(key_text(spec.key).alias("row_key"))
+            numbered = numbered.join(known, "row_key", "left_semi")
+        out.append(numbered.select(F.lit(spec.name).alias("table_name"), "row_key", "id"))
     if paths:
         store.commit(run_id, paths)
     return reduce(DataFrame.unionByName, out)
