@@ -159,6 +159,9 @@ def test_text_repair_equals_a_repair_row_by_row(spark, folder):
         repaired.execute(f"CREATE TABLE {name} AS SELECT * FROM rows_{name}")
     got = upkeep.text_repair(spark, data_dir(folder)).collect()
     assert sorted(map(tuple, got)) == changes(clean, clean_by_key(repaired))
+    # The list is stored with the tables, so a rerun compares nothing.
+    stored = TableStore.for_source(spark, data_dir(folder), "repaired").read(upkeep.CHANGES)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, got))
 
 
 def test_intervals_lie_where_other_draws_put_them(spark):
