@@ -1,11 +1,14 @@
 """Ranks, order statistics and the bootstrap, checked against direct pandas and NumPy versions."""
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from valuelens.operators import bootstrap
 from valuelens.operators import ranking as R
 from valuelens.operators import stats as ST
 
@@ -262,3 +265,14 @@ def test_draw_counts_are_uniform_over_rows(spark):
     z = 3.090  # one-sided 0.001 quantile of the standard normal
     critical = df * (1 - 2 / (9 * df) + z * math.sqrt(2 / (9 * df))) ** 3
     assert chi2 < critical
+
+
+def test_all_draws_of_a_row_are_returned_together(spark):
+    scores = spark.range(60).select(
+        F.concat(F.lit("m"), F.col("id") % 7).alias("model_id"), F.lit("MMLU").alias("benchmark_name"),
+        F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("recorded_date"),
+        F.col("id").cast("double").alias("score"))
+    drawn = bootstrap.resample(spark, scores, 5, 0).collect()
+    assert sorted((r.replicate, r.draw) for r in drawn) == [(k, n) for k in range(5) for n in range(60)]
+    runs = [score for score, _ in itertools.groupby(r.score for r in drawn)]
+    assert len(runs) == len(set(runs))
