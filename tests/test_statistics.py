@@ -276,3 +276,18 @@ def test_all_draws_of_a_row_are_returned_together(spark):
     assert sorted((r.replicate, r.draw) for r in drawn) == [(k, n) for k in range(5) for n in range(60)]
     runs = [score for score, _ in itertools.groupby(r.score for r in drawn)]
     assert len(runs) == len(set(runs))
+
+
+def test_sums_are_complete_where_blocks_and_buckets_overlap(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "INDEX_BUCKET_ROWS", 10)
+    scores, summary, _, n = _scores(spark)
+    drawn = bootstrap.resample(spark, scores, 9, seed=4, block_rows=7).toPandas()
+    wanted = summary.where("value_score is not null").select("model_id", "avg_cost_per_1m")
+    got = bootstrap.drawn_sums(spark, scores, 9, seed=4, block_rows=7, models=wanted)
+    rows = got.collect()
+    assert sorted(r.model_id for r in rows) == [f"model-{m}" for m in range(5)]  # one row for each
+    for r in rows:
+        own = drawn[drawn["model_id"] == r.model_id].groupby("replicate")["score"].agg(["count", "sum"])
+        own = own.reindex(range(9), fill_value=0)
+        assert r.drawn == own["count"].tolist()
+        assert r.units == (own["sum"] * bootstrap.SCORE_UNITS).astype(int).tolist()
